@@ -1,0 +1,33 @@
+"""Size-checked handling of small dimension tables.
+
+Houses, FX rates and fee terms are bounded by the business (tenants and
+currencies), not by traffic. They are broadcast or turned into lookup
+expressions only after their row count is checked against a bound; past the
+bound the planner's regular shuffle joins apply.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROW_LIMIT = 100_000
+
+
+class DimensionTooLarge(ValueError):
+    pass
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def bounded_rows(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> list:
+    """Rows of a dimension table, refusing to pull more than ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise DimensionTooLarge(f"dimension has more than {max_rows} rows")
+    return rows
