@@ -25,7 +25,7 @@ from gavel.operators import (
     uplift,
     winners,
 )
-from gavel.session import prepare, run_folder
+from gavel.session import checkpoint_root, prepare, run_folder
 from gavel.settings import DEFAULT, Settings
 from gavel.sources.sinks import Warehouse
 from gavel.sources.tables import RawTables
@@ -54,8 +54,15 @@ class Pipeline:
         return cls(spark, RawTables(spark, input_dir), settings, warehouse)
 
     def _publish(self, df: DataFrame, name: str, cluster_by=()) -> DataFrame:
+        """Write a published table, or at least cut its lineage.
+
+        Later stages read each published table several times; without a cut
+        every reader would inline (and the optimizer re-plan) the whole
+        upstream plan.
+        """
         if self.warehouse is None:
-            return df
+            checkpoint_root(self.spark)
+            return df.checkpoint(eager=True)
         return self.warehouse.publish(df, name, cluster_by)
 
     # -- dimensions and extracts ------------------------------------------------
