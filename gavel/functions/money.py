@@ -38,7 +38,9 @@ def percent_of(amount: Column, percent: Column, scale: int = 4) -> Column:
 
 def ratio(numerator: Column, denominator: Column, scale: int, as_double: bool = True) -> Column:
     """``numerator / denominator`` rounded half up; NULL on a zero or NULL divisor."""
-    num = numerator.cast(DecimalType(38, 8))
-    den = denominator.cast(DecimalType(38, 8))
+    # (28,4) / (28,4) keeps 10 fraction digits in Spark's decimal division,
+    # so the final half-up rounding sees the exact leading digits.
+    num = numerator.cast(DecimalType(28, 4))
+    den = denominator.cast(DecimalType(28, 4))
     value = F.round(F.try_divide(num, F.when(den != 0, den)), scale)
     return value.cast("double") if as_double else value.cast(DecimalType(18, scale))

@@ -18,11 +18,19 @@ class DimensionTooLarge(ValueError):
     pass
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave it.
+
+    The row count is checked once per distinct plan (by its semantic hash), so
+    a dimension used by several operators is counted once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
 
 
 def bounded_rows(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> list:
