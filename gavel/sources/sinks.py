@@ -82,7 +82,11 @@ class PartedTable:
     def commits(self) -> dict[str, tuple[int, str]]:
         """part -> (sequence, attempt path) of its latest commit."""
         try:
-            markers = self.spark.read.schema("part string, seq long, path string").json(self._marker_root)
+            markers = (
+                self.spark.read.schema("part string, seq long, path string")
+                .option("recursiveFileLookup", "true")
+                .json(self._marker_root)
+            )
         except Exception as exc:  # no marker folder yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return {}
@@ -101,19 +105,27 @@ class PartedTable:
         marker.coalesce(1).write.mode("errorifexists").json(f"{self._marker_root}/{part}-{seq}")
         return attempt
 
-    def read(self, schema=None, key: Iterable[str] = ()) -> DataFrame | None:
+    def read(self, schema=None, key: Iterable[str] = (), group: Iterable[str] = ()) -> DataFrame | None:
+        """Committed rows; ``key`` keeps each key's row from its latest commit,
+        ``group`` keeps all rows of each group's latest commit (a whole-group
+        replace; a group whose latest rows are all tombstones disappears)."""
         commits = self.commits()
         if not commits:
             return None
-        frames = []
-        for part, (seq, path) in sorted(commits.items()):
-            reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-            frames.append(reader.parquet(path).withColumn("_commit_seq", F.lit(seq)))
+        paths = [path for _, (seq, path) in sorted(commits.items())]
+        seqs = {path: seq for _, (seq, path) in commits.items()}
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        frames = [reader.parquet(p).withColumn("_commit_seq", F.lit(seqs[p])) for p in paths]
         out = frames[0]
         for f in frames[1:]:
-            out = out.unionByName(f)
-        key = list(key)
+            out = out.unionByName(f, allowMissingColumns=True)
+        key, group = list(key), list(group)
         if key:
             w = Window.partitionBy(*key).orderBy(F.col("_commit_seq").desc())
             out = out.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+        if group:
+            latest = F.max("_commit_seq").over(Window.partitionBy(*group))
+            out = out.withColumn("_latest", latest).where(F.col("_commit_seq") == F.col("_latest")).drop("_latest")
+        if "_tombstone" in out.columns:
+            out = out.where(~F.coalesce(F.col("_tombstone"), F.lit(False))).drop("_tombstone")
         return out.drop("_commit_seq")
