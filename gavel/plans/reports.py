@@ -382,3 +382,20 @@ def approx_sessions_by_house_month(spark: SparkSession, input_dir: str) -> DataF
 def late_events_by_watermark(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.late_by_watermark(_p(spark, input_dir).raw.tracking_events)
 
+
+
+# -- graph and model -----------------------------------------------------------------
+def session_user_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    from gavel.operators import graph
+
+    return graph.connected_components(graph.matched_edges(_p(spark, input_dir).cascade))
+
+
+def source_imputation_model(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predicted sources for tracked bids without one (model trained on the rest)."""
+    from gavel.operators import model
+
+    p = _p(spark, input_dir)
+    features = model.bid_features(p.lot_bids, p.settings)
+    fitted, _ = model.train_source_model(features, p.settings)
+    return model.predict_missing_sources(fitted, features, p.settings)
