@@ -84,16 +84,35 @@ def traffic_stats(clicks: DataFrame, regs: DataFrame, attributed: DataFrame,
     return out.where(reduce(lambda a, b: a | b, [F.col(k) != 0 for k in cols]))
 
 
-def bidder_stats(attributed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per house and source: distinct bidders, bid rows and bids per bidder."""
+def bidder_summary(attributed: DataFrame, settled: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per house and source: bidders, bids, underbidders and multi-lot bidders.
+
+    One pass over the bid rows reduces them to one row per (house, source,
+    user) with bid and distinct-lot counts; everything else is computed on that
+    small table (a user's win flag comes from a join on house and user).
+    """
     rows = attributed.where(in_period(F.col("month"), settings)).withColumn(
         "source", source_group(F.col("attributed_source"), settings)
     )
-    agg = rows.groupBy(*GROUP).agg(
-        F.count_distinct("user_id").alias("bidders"), F.count(F.lit(1)).alias("bids")
+    per_user = rows.groupBy(*GROUP, "user_id").agg(
+        F.count(F.lit(1)).alias("bids"), F.count_distinct("lot_id").alias("lots")
+    )
+    won = house_winners(settled, settings).withColumn("_won", F.lit(True))
+    flagged = per_user.join(won, ["house_id", "user_id"], "left")
+    known = F.col("user_id").isNotNull()
+    summary = flagged.groupBy(*GROUP).agg(
+        F.count("user_id").alias("bidders"),
+        F.sum("bids").cast("bigint").alias("bids"),
+        F.count_if(known & F.col("_won").isNull()).alias("underbidders"),
+        F.count_if(known & (F.col("lots") > 1)).alias("multi_lot_bidders"),
     )
     per = F.coalesce(ratio(F.col("bids"), F.col("bidders"), 2, as_double=False), F.lit(0))
-    return agg.withColumn("bids_per_bidder", per.cast(DecimalType(18, 2)))
+    return summary.withColumn("bids_per_bidder", per.cast(DecimalType(18, 2)))
+
+
+def bidder_stats(summary: DataFrame) -> DataFrame:
+    """Per house and source: distinct bidders, bid rows and bids per bidder."""
+    return summary.select(*GROUP, "bidders", "bids", "bids_per_bidder")
 
 
 def house_winners(settled: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -105,30 +124,14 @@ def house_winners(settled: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
-def underbidders(attributed: DataFrame, settled: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def underbidders(summary: DataFrame) -> DataFrame:
     """Per house and source: distinct bidders who won nothing at that house."""
-    rows = attributed.where(in_period(F.col("month"), settings)).withColumn(
-        "source", source_group(F.col("attributed_source"), settings)
-    )
-    groups = rows.select(*GROUP).distinct()
-    losers = (
-        rows.where(F.col("user_id").isNotNull())
-        .join(house_winners(settled, settings), ["house_id", "user_id"], "left_anti")
-        .groupBy(*GROUP)
-        .agg(F.count_distinct("user_id").alias("underbidders"))
-    )
-    return groups.join(losers, GROUP, "left").select(
-        *GROUP, F.coalesce(F.col("underbidders"), F.lit(0)).alias("underbidders")
-    )
+    return summary.select(*GROUP, "underbidders")
 
 
-def multi_lot_bidders(attributed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per house and source: users with bids on two or more distinct lots."""
-    rows = attributed.where(in_period(F.col("month"), settings) & F.col("user_id").isNotNull()).withColumn(
-        "source", source_group(F.col("attributed_source"), settings)
-    )
-    per_user = rows.groupBy(*GROUP, "user_id").agg(F.count_distinct("lot_id").alias("lots"))
-    return per_user.where(F.col("lots") > 1).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("multi_lot_bidders"))
+def multi_lot_bidders(summary: DataFrame) -> DataFrame:
+    """Per house and source with any: users with bids on two or more distinct lots."""
+    return summary.where(F.col("multi_lot_bidders") > 0).select(*GROUP, "multi_lot_bidders")
 
 
 def winner_stats(settled: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -146,7 +146,8 @@ class Pipeline:
     # -- tiers and uplift ------------------------------------------------------
     @cached_property
     def lot_prices(self) -> DataFrame:
-        return tiers.lot_prices(self.attributed_bids)
+        # Written once: the exact thresholds scan it several times.
+        return self._publish(tiers.lot_prices(self.attributed_bids), "lot_prices", LOT)
 
     @cached_property
     def thresholds(self) -> DataFrame:
@@ -179,17 +180,21 @@ class Pipeline:
     def traffic_stats(self) -> DataFrame:
         return funnel.traffic_stats(self.clicks, self.registrations, self.attributed_bids, self.settings)
 
+    @cached_property
+    def bidder_summary(self) -> DataFrame:
+        return funnel.bidder_summary(self.attributed_bids, self.settled_bids, self.settings)
+
     @cached_property
     def bidder_stats(self) -> DataFrame:
-        return funnel.bidder_stats(self.attributed_bids, self.settings)
+        return funnel.bidder_stats(self.bidder_summary)
 
     @cached_property
     def underbidders(self) -> DataFrame:
-        return funnel.underbidders(self.attributed_bids, self.settled_bids, self.settings)
+        return funnel.underbidders(self.bidder_summary)
 
     @cached_property
     def multi_lot_bidders(self) -> DataFrame:
-        return funnel.multi_lot_bidders(self.attributed_bids, self.settings)
+        return funnel.multi_lot_bidders(self.bidder_summary)
 
     @cached_property
     def winner_stats(self) -> DataFrame:
