@@ -119,3 +119,24 @@ def test_monthly_clicks_and_lot_high_bids(spark, stream_inputs):
     hourly = jobs.hourly_bids(job, _stream(spark, tfolder, tracked.schema))
     ten = hourly.where("house_id = 1 and hour(window_start) = 10").first()
     assert (ten["bids"], ten["sessions"]) == (4, 2)
+
+
+def test_bid_matching_stream_equals_batch_cascade(spark, data_dir):
+    import os
+
+    from gavel.plans import reports
+    from gavel.plans.pipeline import Pipeline
+
+    d = os.path.join(data_dir, "sf0.001")
+    events = spark.read.parquet(f"{d}/tracking_events.parquet")
+    rows = events.orderBy("received_ts").collect()
+    folder = tempfile.mkdtemp(prefix="gavel-arrivals-")
+    third = len(rows) // 3
+    for i, chunk in enumerate([rows[:third], rows[third:2 * third], rows[2 * third:]]):
+        spark.createDataFrame(chunk, events.schema).coalesce(1).write.parquet(f"{folder}/events/part={i}")
+    p = Pipeline.open(spark, d)
+    job = jobs.StreamJob(spark, tempfile.mkdtemp(prefix="gavel-job-"))
+    expected = reports.bid_match_cascade(spark, d)
+    got = jobs.bid_matching(job, _stream(spark, folder, events.schema), p.house_map, p.lots, p.ledger, p.catalog,
+                            p.raw.houses).select(*expected.columns)
+    _same(got, expected)
