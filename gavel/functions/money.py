@@ -44,3 +44,13 @@ def ratio(numerator: Column, denominator: Column, scale: int, as_double: bool =
     den = denominator.cast(DecimalType(28, 4))
     value = F.round(F.try_divide(num, F.when(den != 0, den)), scale)
     return value.cast("double") if as_double else value.cast(DecimalType(18, scale))
+
+
+def normalize_money(df, columns, scale: int = 4):
+    """Lenient casts of money columns to ``decimal(18, scale)``: text or float
+    values are parsed and rounded half up; unreadable values become NULL."""
+    out = df
+    for c in columns:
+        parsed = F.round(F.col(c).cast("string").try_cast(DecimalType(38, 18)), scale)
+        out = out.withColumn(c, parsed.try_cast(DecimalType(18, scale)))
+    return out

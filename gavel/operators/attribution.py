@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import decimal_text, times_rate
+from gavel.operators.cleaning import joinable_catalog
 from gavel.settings import DEFAULT, Settings
 from gavel.sources.dims import checked_broadcast
 
@@ -114,7 +115,7 @@ def attributed_bids(matched: DataFrame, catalog: DataFrame, fx_rates: DataFrame,
     """
     sourced = first_touch(infer_source(matched, settings), settings)
     priced = convert_currency(sourced, fx_rates, {"hammer_price_eur": "hammer_price"})
-    listed = catalog.select(
+    listed = joinable_catalog(catalog).select(
         F.col("house_id").alias("_c_house"), F.col("lot_ref").alias("_c_ref"),
         F.col("category_name").alias("_c_category"),
     )

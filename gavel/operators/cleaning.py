@@ -22,9 +22,16 @@ LOT_BID_COLUMNS = [
 ]
 
 
+def joinable_catalog(catalog: DataFrame) -> DataFrame:
+    """Catalog rows whose lot reference is plain digits, the only ones that can
+    equal a lot id's decimal text. Empty references, slugs and query strings
+    are dropped before any shuffle, so they cannot pile up on one join key."""
+    return catalog.where(F.col("lot_ref").rlike("^[0-9]+$"))
+
+
 def catalog_categories(catalog: DataFrame) -> DataFrame:
     """One category name per (house_id, lot_ref) of the catalog (any listed name)."""
-    return catalog.groupBy("house_id", "lot_ref").agg(F.min("category_name").alias("category_name"))
+    return joinable_catalog(catalog).groupBy("house_id", "lot_ref").agg(F.min("category_name").alias("category_name"))
 
 
 def earliest_per_bid(tracked: DataFrame) -> DataFrame:

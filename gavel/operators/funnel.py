@@ -210,13 +210,14 @@ def funnel_stats(traffic: DataFrame, regs_by_source: DataFrame, bidders: DataFra
     )
 
 
-def funnel_totals(stats: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def funnel_totals(stats: DataFrame, settings: Settings = DEFAULT, dedupe_house_metrics: bool = False) -> DataFrame:
     """Detail rows plus per-house, per-source and overall ``Total`` rows.
 
     One grouping-sets aggregate over the (small) detail table. A house total
     takes the greatest clicks and lots with bids over its rows (they repeat
     per source); per-source and overall totals sum them, repeats included.
-    Ratios are recomputed from the summed parts.
+    Ratios are recomputed from the summed parts. With ``dedupe_house_metrics``
+    the overall total takes clicks and lots with bids once per house instead.
     """
     total = settings.total_label
     sums = [m for m in METRICS if m not in ("bids_per_bidder", "lots_per_winner")]
@@ -236,6 +237,15 @@ def funnel_totals(stats: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
             for m in sums
         ],
     )
+    if dedupe_house_metrics:
+        per_house = stats.groupBy("house_id").agg(*[F.max(m).alias(m) for m in house_max]).agg(
+            *[F.sum(m).alias(f"_once_{m}") for m in house_max]
+        )
+        overall = (F.col("house_id") == total) & (F.col("source") == total)
+        totals = totals.crossJoin(F.broadcast(per_house))
+        for m in house_max:
+            totals = totals.withColumn(m, F.when(overall, F.col(f"_once_{m}")).otherwise(F.col(m)).cast("bigint"))
+        totals = totals.drop(*[f"_once_{m}" for m in house_max])
     totals = totals.withColumn(
         "bids_per_bidder",
         F.coalesce(ratio(F.col("bids"), F.col("bidders"), 2, as_double=False), F.lit(0)).cast(DecimalType(18, 2)),

@@ -104,12 +104,16 @@ def catalog_slices(listings: DataFrame, houses: DataFrame, settings: Settings =
             catalog_slice(listings, houses, *settings.live_slice)]
 
 
-def merge_catalogs(*slices: DataFrame) -> DataFrame:
+def merge_catalogs(*slices: DataFrame, keep: str = "distinct") -> DataFrame:
     """Union of catalog slices without rows identical in all nine columns.
 
     A lot listed by two different rows (say, with different ``updated``) stays
-    listed twice; ``latest_catalog`` keeps one row per lot instead.
+    listed twice; ``keep="latest"`` keeps one row per lot instead.
     """
+    if keep == "latest":
+        return latest_catalog(*slices)
+    if keep != "distinct":
+        raise ValueError(f"keep must be 'distinct' or 'latest', not {keep!r}")
     out = slices[0].select(*CATALOG_COLUMNS)
     for s in slices[1:]:
         out = out.unionByName(s.select(*CATALOG_COLUMNS))

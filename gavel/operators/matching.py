@@ -83,9 +83,20 @@ def nearest_matches(cascade: DataFrame) -> DataFrame:
     )
 
 
-def house_currencies(clean: DataFrame) -> DataFrame:
-    """Distinct non-NULL currencies each house's clean tracked bids were recorded in."""
-    return clean.where(F.col("currency").isNotNull()).select("house_id", "currency").distinct()
+def house_currencies(clean: DataFrame, single: bool = False) -> DataFrame:
+    """Distinct non-NULL currencies each house's clean tracked bids were recorded in.
+
+    A house seen in two currencies has two rows, so its placeholder wins double.
+    With ``single`` each house keeps only its most frequent currency (ties to
+    the smallest code).
+    """
+    seen = clean.where(F.col("currency").isNotNull())
+    if not single:
+        return seen.select("house_id", "currency").distinct()
+    counts = seen.groupBy("house_id", "currency").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("house_id").agg(
+        F.min_by("currency", F.struct((-F.col("n")).alias("n"), F.col("currency"))).alias("currency")
+    )
 
 
 def placeholder_wins(lot_bids: DataFrame, currencies: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -26,11 +26,23 @@ TIER_COLUMNS = [
 ]
 
 
-def lot_prices(attributed: DataFrame) -> DataFrame:
-    """One price per lot: its EUR hammer price, else its highest bid (local currency)."""
-    return attributed.groupBy(*LOT).agg(
+def lot_prices(attributed: DataFrame, fx_rates: DataFrame | None = None) -> DataFrame:
+    """One price per lot: its EUR hammer price, else its highest bid.
+
+    By default the highest bid of an unsold lot stays in its bid currency, so
+    unsold lots are tiered in local units beside EUR prices. Passing
+    ``fx_rates`` converts that bid to EUR as well.
+    """
+    rows = attributed
+    fallback = F.col("amount")
+    if fx_rates is not None:
+        from gavel.operators.attribution import convert_currency
+
+        rows = convert_currency(attributed, fx_rates, {"_amount_eur": "amount"})
+        fallback = F.col("_amount_eur")
+    return rows.groupBy(*LOT).agg(
         F.max("house_name").alias("house_name"),
-        F.coalesce(F.max("hammer_price_eur"), F.max("amount")).cast(MONEY).alias("lot_price"),
+        F.coalesce(F.max("hammer_price_eur"), F.max(fallback)).cast(MONEY).alias("lot_price"),
     )
 
 
@@ -141,10 +153,11 @@ def bids_by_tier(attributed: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
-def settled_by_tier(settled: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Every settled bid, wins and losses, with its lot's tier."""
+def settled_by_tier(settled: DataFrame, tiers: DataFrame, wins_only: bool = False) -> DataFrame:
+    """Every settled bid, wins and losses (or only wins), with its lot's tier."""
     t = tiers.select(*LOT, "price_tier", "tier_order", "tier_range", "lot_price", "p50", "p80")
-    return settled.join(t, LOT, "left").select(
+    rows = settled.where(F.col("outcome") == "win") if wins_only else settled
+    return rows.join(t, LOT, "left").select(
         *LOT, "month", "outcome", "amount", "opening_price", "opening_price_eur", "hammer_price_eur",
         "attributed_source", "price_tier", "tier_order", "tier_range", "lot_price", "p50", "p80",
     )

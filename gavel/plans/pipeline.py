@@ -53,6 +53,26 @@ class Pipeline:
         warehouse = Warehouse(spark, run_folder(spark, "tables")) if publish else None
         return cls(spark, RawTables(spark, input_dir), settings, warehouse)
 
+    DESCRIPTIONS = {
+        "lots": "One row per lot of an auction ending in the period, with its sale result.",
+        "ledger_bids": "Ledger bids with a bid time on lots of the period.",
+        "catalog": "Marketplace listings of the measured houses without identical rows.",
+        "tracked_bids": "Placed-bid tracking events with house, lot id and parsed amount.",
+        "clean_bids": "Earliest tracked bid per house, lot and amount.",
+        "lot_bids": "Lots expanded to their clean tracked bids.",
+        "attributed_bids": "Tracked and placeholder bids with ledger match and attributed source.",
+        "settled_bids": "Bids of sold lots with one winner per lot, commissions and EUR values.",
+        "lot_price_tiers": "Lot price tier by the 50th and 80th percentile of lot prices.",
+        "lot_uplift": "Price uplift credited to focal-source bidders per sold lot.",
+        "funnel_wide": "Conversion funnel per house and source, with Total rows.",
+        "funnel_report": "Funnel metrics with focal share of total and per-click conversion.",
+        "monthly_fees": "Monthly platform fee per house with focal activity and uplift tier.",
+    }
+
+    # Tables keyed by lot are bucketed on it, so the per-lot windows and
+    # aggregates downstream reuse the written partitioning.
+    BUCKETED = {"lot_bids", "attributed_bids", "settled_bids", "lot_price_tiers", "lot_prices"}
+
     def _publish(self, df: DataFrame, name: str, cluster_by=()) -> DataFrame:
         """Write a published table, or at least cut its lineage.
 
@@ -63,7 +83,8 @@ class Pipeline:
         if self.warehouse is None:
             checkpoint_root(self.spark)
             return df.checkpoint(eager=True)
-        return self.warehouse.publish(df, name, cluster_by)
+        bucket_by = LOT if name in self.BUCKETED else ()
+        return self.warehouse.publish(df, name, cluster_by, self.DESCRIPTIONS.get(name), bucket_by=bucket_by)
 
     # -- dimensions and extracts ------------------------------------------------
     @cached_property

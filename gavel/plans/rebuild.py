@@ -35,6 +35,7 @@ def full_rebuild(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     """Rebuild all published tables; returns (table, path, rows) per table."""
     p = Pipeline.open(spark, input_dir, settings)
     p.build_all()
+    p.warehouse.write_descriptions()
     rows = [(name, p.warehouse.path(name), p.warehouse.read(name).count()) for name in p.warehouse.tables]
     spark.createDataFrame([(p.warehouse.root, len(rows))], "root string, tables int").coalesce(1).write.json(
         f"{p.warehouse.root}/_complete"

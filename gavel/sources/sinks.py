@@ -43,17 +43,41 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _table_name(self, name: str) -> str:
+        token = "".join(ch if ch.isalnum() else "_" for ch in self.root.rsplit("/", 1)[-1])
+        return f"gavel_{token}_{name}"
+
     def publish(self, df: DataFrame, name: str, cluster_by: Sequence[str] = (),
-                description: str | None = None) -> DataFrame:
+                description: str | None = None, bucket_by: Sequence[str] = (),
+                buckets: int | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it read back.
+
+        With ``bucket_by`` the table is bucketed (hash-partitioned into files)
+        on those columns and registered in the session catalog: later windows,
+        aggregates and joins keyed on them read it already partitioned, with no
+        shuffle. The bucket count defaults to the session's shuffle partitions.
+        """
         out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
         # A table is replaced only when this run wrote it; anything else is refused.
         mode = "overwrite" if name in self._written else "errorifexists"
-        out.write.mode(mode).parquet(self.path(name))
         self._written.add(name)
         if description:
             self.descriptions[name] = description
+        if bucket_by:
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            table = self._table_name(name)
+            (out.write.mode(mode).format("parquet").bucketBy(n, *bucket_by).sortBy(*bucket_by)
+             .option("path", self.path(name)).saveAsTable(table))
+            return self.spark.table(table)
+        out.write.mode(mode).parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def write_descriptions(self) -> None:
+        """Write the table descriptions of this run as one small JSON table."""
+        rows = sorted(self.descriptions.items())
+        notes = self.spark.createDataFrame(rows, "table string, description string")
+        notes.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_descriptions")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -47,3 +47,17 @@ class RawTables:
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "RawTables":
         return cls(spark, root="", overrides=dict(frames))
+
+
+def read_table(spark: SparkSession, name_or_path: str, time_column: str | None = None, start=None, end=None) -> DataFrame:
+    """A catalog table or Parquet path, optionally limited to ``[start, end)`` on
+    ``time_column`` (the filter is pushed into the scan)."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(name_or_path) if "/" in name_or_path else spark.table(name_or_path)
+    if time_column is not None:
+        if start is not None:
+            df = df.where(F.col(time_column) >= F.lit(start))
+        if end is not None:
+            df = df.where(F.col(time_column) < F.lit(end))
+    return df

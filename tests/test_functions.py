@@ -79,3 +79,28 @@ def test_exact_quantiles_match_sorting(spark):
     ordered = sorted(values)
     assert found["values"] == [ordered[4], ordered[7]]
     assert (found["min"], found["max"]) == (Decimal(1), Decimal(9))
+
+
+def test_optional_fixes(spark):
+    from gavel.functions.money import normalize_money
+    from gavel.operators import funnel
+
+    df = spark.createDataFrame([("12.34567",), ("bad",), (None,)], "m string")
+    assert [r[0] for r in normalize_money(df, ["m"]).collect()] == [Decimal("12.3457"), None, None]
+
+    clean = spark.createDataFrame([(1, "SEK"), (1, "SEK"), (1, "EUR"), (2, "DKK")], "house_id long, currency string")
+    assert sorted(tuple(r) for r in matching.house_currencies(clean).collect()) == [(1, "EUR"), (1, "SEK"), (2, "DKK")]
+    assert sorted(tuple(r) for r in matching.house_currencies(clean, single=True).collect()) == [(1, "SEK"), (2, "DKK")]
+
+    cols = funnel.WIDE_COLUMNS
+    base = {c: 0 for c in cols}
+    rows = []
+    for src in ("aggregator", "other"):
+        r = dict(base, house_id="1", source=src, clicks=10, lots_with_bids=4, bids=2, bidders=1)
+        rows.append(tuple(r[c] for c in cols))
+    schema = ", ".join(f"{c} {'string' if c in ('house_id', 'source') else 'bigint'}" for c in cols)
+    stats = spark.createDataFrame(rows, schema)
+    default = funnel.funnel_totals(stats).where("house_id = 'Total' and source = 'Total'").first()
+    fixed = funnel.funnel_totals(stats, dedupe_house_metrics=True).where("house_id = 'Total' and source = 'Total'").first()
+    assert (default["clicks"], fixed["clicks"]) == (20, 10)
+    assert (default["lots_with_bids"], fixed["lots_with_bids"]) == (8, 4)
