@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gavel.functions import decimal_text
 from gavel.operators.cleaning import LOT_BID_COLUMNS
 from gavel.settings import DEFAULT, Settings
+from gavel.sources.dims import checked_broadcast
 
 MATCH_KEY = ["house_id", "lot_id", "amount"]
 MATCH_COLUMNS = ["ledger_bid_id", "user_id", "bid_type", "has_ledger_match", "match_type"]
@@ -106,7 +107,9 @@ def placeholder_wins(lot_bids: DataFrame, currencies: DataFrame, settings: Setti
     none), so a house seen in two currencies yields two rows.
     """
     rows = lot_bids.where(F.col("url").isNull()).drop("currency")
-    with_currency = rows.join(currencies, "house_id", "left").withColumn(
+    # Keyed by house alone, so the (houses x currency codes) table is broadcast
+    # after a size check; a shuffle join would put a hot house in one task.
+    with_currency = rows.join(checked_broadcast(currencies), "house_id", "left").withColumn(
         "currency", F.coalesce(F.col("currency"), F.lit(settings.default_currency))
     )
     return (
