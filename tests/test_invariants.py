@@ -82,3 +82,15 @@ def test_approximate_sessions_within_five_percent(pipeline):
     for r in audits.approx_sessions(pipeline.raw.tracking_events, pipeline.house_map).collect():
         true = exact[(r["house_id"], r["month"])]
         assert math.fabs(r["sessions_estimate"] - true) <= 0.05 * true
+
+
+def test_plans_stay_in_the_jvm(pipeline):
+    """No Python evaluation nodes and no cartesian products in the main reports;
+    filters reach the Parquet scans."""
+    for df in (pipeline.funnel_report, pipeline.monthly_fees, pipeline.settled_bids, pipeline.lot_uplift):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan
+    scan = pipeline.raw.tracking_events.where("category = 'bid'").select("value")
+    text = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(category), EqualTo(category,bid)]" in text
+    assert "ReadSchema: struct<category:string,value:string>" in text
