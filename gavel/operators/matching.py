@@ -26,7 +26,6 @@ from gavel.settings import DEFAULT, Settings
 from gavel.sources.dims import checked_broadcast
 
 MATCH_KEY = ["house_id", "lot_id", "amount"]
-MATCH_COLUMNS = ["ledger_bid_id", "user_id", "bid_type", "has_ledger_match", "match_type"]
 
 
 def tracked_rows(lot_bids: DataFrame) -> DataFrame:

@@ -20,11 +20,6 @@ from gavel.settings import DEFAULT, Settings
 
 LOT = ["house_id", "lot_id"]
 
-TIER_COLUMNS = [
-    "house_id", "lot_id", "house_name", "lot_price", "price_tier", "tier_order", "tier_range",
-    "percentile_range", "p50", "p80",
-]
-
 
 def lot_prices(attributed: DataFrame, fx_rates: DataFrame | None = None) -> DataFrame:
     """One price per lot: its EUR hammer price, else its highest bid.

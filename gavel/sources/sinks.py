@@ -17,13 +17,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+_LOADED: set[str] = set()
+
+
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
-    """Truncating (``overwrite``) or appending load of ``df`` into ``target``."""
+    """Truncating (``overwrite``) or appending load of ``df`` into ``target``.
+
+    A truncating load replaces only a table this process loaded itself; an
+    existing table from elsewhere is refused rather than deleted.
+    """
+    if mode == "overwrite" and target not in _LOADED:
+        mode = "errorifexists"
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
+    _LOADED.add(target)
 
 
 class Warehouse:

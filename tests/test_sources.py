@@ -58,3 +58,28 @@ def test_parted_table_commits_and_upserts(spark):
     assert sorted(tuple(r) for r in table.read(key=["k"]).collect()) == [(1, "a"), (2, "c")]
     table.write_part(spark.createDataFrame([(1, "z")], "k long, v string"), "p1")
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "z"), (2, "c")]
+
+
+def test_write_table_and_time_range_read(spark):
+    from conftest import ts
+    from gavel.sources.sinks import write_table
+    from gavel.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="gavel-load-") + "/clicks"
+    rows = [("a", ts("2024-12-31 23:59:59")), ("a", ts("2025-01-01 00:00:00")), ("b", ts("2025-06-30 12:00:00"))]
+    df = spark.createDataFrame(rows, "program_id string, ts timestamp")
+    write_table(df, folder)
+    write_table(df, folder, mode="append")
+    assert spark.read.parquet(folder).count() == 6
+    write_table(df, folder)  # truncating load of a table this process loaded
+    assert spark.read.parquet(folder).count() == 3
+    foreign = tempfile.mkdtemp(prefix="gavel-foreign-")
+    df.write.parquet(f"{foreign}/t")
+    try:
+        write_table(df, f"{foreign}/t")
+        refused = False
+    except Exception:
+        refused = True
+    assert refused and spark.read.parquet(f"{foreign}/t").count() == 3
+    window = read_table(spark, folder, "ts", ts("2025-01-01 00:00:00"), ts("2025-07-01 00:00:00"))
+    assert sorted(r["program_id"] for r in window.collect()) == ["a", "b"]
