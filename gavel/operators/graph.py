@@ -1,13 +1,15 @@
-"""Connected components of the session–user graph.
+"""Connected components, and the session–user graph built on them.
 
 Matched bids link a browser session to a ledger user; sessions and users that
-link up (directly or through each other) likely belong to one bidder. The
-graph is bipartite, so components are found by alternating min-label
-propagation: every user takes the smallest label of its sessions, every
-session the smallest label of its users, until no label changes. Each round
-is two aggregations over the edge list (partial aggregation, no per-node
-collect), and the labels are checkpointed every round so the lineage stays
-one round deep. There is no round limit: the loop ends when labels are stable.
+link up (directly or through each other) likely belong to one bidder.
+
+``components`` contracts the graph by alternating two steps: every node passes
+the smallest neighbour it knows to its larger neighbours, then to its smaller
+ones. Paths halve in length each time, so the number of rounds grows with the
+logarithm of the longest chain, not with the chain. The edge list never grows,
+every step is one aggregation and one join (so a node with very many
+neighbours is combined map-side and its join partition can be split), and each
+round is checkpointed to keep the lineage short and survive lost executors.
 """
 
 from __future__ import annotations
@@ -15,6 +17,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.session import checkpoint_root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared checkpoint folder and read back."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _pass_on(edges: DataFrame, toward_larger: bool) -> DataFrame:
+    """One contraction step over edges (a, b) with a > b.
+
+    Toward larger: each node links its larger neighbours to the smallest node
+    it sees. Toward smaller: each node links its smaller neighbours, and
+    itself, to the smallest of them.
+    """
+    if toward_larger:
+        around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        return around.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b")))
+
+
+def components(edges: DataFrame, counts: list | None = None) -> DataFrame:
+    """(node, component): the smallest node each node of the graph is connected to.
+
+    ``edges`` has two columns of one orderable type; direction, repeats and
+    self-links do not matter, and edges with a NULL end are ignored. Nodes that
+    have only self-links get themselves. ``counts`` receives the number of edges
+    left after each round.
+    """
+    left, right = edges.columns
+    both = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    loops = both.where("a = b").select("a").distinct()
+    current = checkpointed(both.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    seen = None
+    while True:
+        mark = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == seen or mark[0] == 0:
+            break
+        if counts is not None:
+            counts.append(mark[0])
+        seen = mark
+        larger = _pass_on(current, toward_larger=True).distinct()
+        current = checkpointed(_pass_on(larger, toward_larger=False).distinct())
+    stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = stars.select("component").distinct().select(F.col("component").alias("node"), "component")
+    alone = loops.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    return stars.union(roots).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+
 
 def matched_edges(cascade: DataFrame) -> DataFrame:
     """Distinct (session, user) edges from strict and relaxed ledger matches."""
@@ -25,31 +79,24 @@ def matched_edges(cascade: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, checkpoint=lambda df: df.checkpoint(eager=True)) -> DataFrame:
+def session_components(edges: DataFrame, counts: list | None = None) -> DataFrame:
     """Per session: the smallest session id of its component, and the number of
-    sessions and users in that component."""
-    edges = checkpoint(edges)
-    session_label = checkpoint(edges.select("session_id").distinct().withColumn("label", F.col("session_id")))
-    while True:
-        user_label = edges.join(session_label, "session_id").groupBy("user").agg(F.min("label").alias("label"))
-        new_session_label = checkpoint(
-            edges.join(user_label, "user").groupBy("session_id").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            new_session_label.join(session_label.withColumnRenamed("label", "old"), "session_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        session_label = new_session_label
-        if changed == 0:
-            break
-    users = (
-        edges.join(session_label, "session_id")
-        .groupBy("label")
-        .agg(F.count_distinct("user").alias("users"))
+    sessions and users in that component.
+
+    Sessions and users become nodes of one type that sorts sessions first, so
+    the smallest node of a component is its smallest session.
+    """
+    session = F.struct(F.lit(0).alias("kind"), F.col("session_id").alias("id"), F.lit(0).cast("bigint").alias("house"))
+    user = F.struct(
+        F.lit(1).alias("kind"),
+        F.coalesce(F.col("user.user_id").cast("bigint"), F.lit(-1).cast("bigint")).alias("id"),
+        F.coalesce(F.col("user.house_id").cast("bigint"), F.lit(-1).cast("bigint")).alias("house"),
+    )
+    labels = components(edges.select(session.alias("s"), user.alias("u")), counts)
+    sizes = labels.groupBy("component").agg(
+        F.count(F.when(F.col("node.kind") == 0, 1)).alias("sessions"),
+        F.count(F.when(F.col("node.kind") == 1, 1)).alias("users"),
     )
-    sessions = session_label.groupBy("label").agg(F.count(F.lit(1)).alias("sessions"))
-    return session_label.join(sessions, "label").join(users, "label").select(
-        "session_id", F.col("label").alias("component_id"), "sessions", "users"
+    return labels.where("node.kind = 0").join(sizes, "component").select(
+        F.col("node.id").alias("session_id"), F.col("component.id").alias("component_id"), "sessions", "users"
     )

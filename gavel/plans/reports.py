@@ -388,7 +388,7 @@ def late_events_by_watermark(spark: SparkSession, input_dir: str) -> DataFrame:
 def session_user_components(spark: SparkSession, input_dir: str) -> DataFrame:
     from gavel.operators import graph
 
-    return graph.connected_components(graph.matched_edges(_p(spark, input_dir).cascade))
+    return graph.session_components(graph.matched_edges(_p(spark, input_dir).cascade))
 
 
 def source_imputation_model(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_components_match_union_find(pipeline):
         [(r["session_id"], (r["user"]["house_id"], r["user"]["user_id"])) for r in edges.collect()]
     )
     got = {r["session_id"]: (r["component_id"], r["sessions"], r["users"])
-           for r in graph.connected_components(edges).collect()}
+           for r in graph.session_components(edges).collect()}
     assert got == expected
 
 
