@@ -26,6 +26,7 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,7 +182,7 @@ def _joined(w: Words, kept: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(w.texts), pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(data[stay]))
 
 
-def _cut(window: int):
+def _cut(window: int, layout: bool):
     def run(docs: pa.Table, firsts: pa.Table) -> pa.Table:
         ids = _ids(docs)
         known = firsts["window"].to_numpy().view(np.uint64) if firsts.num_rows else np.zeros(0, np.uint64)
@@ -203,18 +204,22 @@ def _cut(window: int):
             total.append(np.diff(w.first))
             removed.append(np.diff(np.concatenate([[0], np.cumsum(gone)])[w.first]))
             texts.append(_joined(w, ~gone).cast(pa.string()))
-        return pa.table([docs["row"], pa.array(np.concatenate(total)), pa.array(np.concatenate(removed)), pa.chunked_array(texts)],
+        removed, kept = np.concatenate(removed), pa.chunked_array(texts).combine_chunks()
+        if layout:
+            kept = pc.if_else(pa.array(removed == 0), docs["text"].combine_chunks().cast(pa.string()), kept)
+        return pa.table([docs["row"], pa.array(np.concatenate(total)), pa.array(removed), kept],
                         names=["row", "n_words", "n_removed", "kept"])
     return run
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
-                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
+                   layout: bool = False, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut every passage of ``window`` words that starts earlier in the corpus.
 
     Returns one row for each input row: ``row`` (a struct of all input columns but the
     text, whatever their names), ``n_words``, ``n_removed`` and ``kept``, the words left,
-    joined by single spaces. Windows are judged on the input, not on what is left, and
+    joined by single spaces; with ``layout``, a text that loses nothing is returned as it is,
+    with its own white space. Windows are judged on the input, not on what is left, and
     overlapping removed windows count each word once.
 
     A NULL text has no words. Texts shorter than the window stay whole. Documents with a
@@ -246,4 +251,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     schema = T.StructType([T.StructField("row", dealt.schema["row"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
-    return by_shard.cogroup(firsts.groupBy("shard")).applyInArrow(_cut(window), schema)
+    return by_shard.cogroup(firsts.groupBy("shard")).applyInArrow(_cut(window, layout), schema)
