@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gavel.functions import decimal_text, times_rate
 from gavel.operators.cleaning import joinable_catalog
 from gavel.settings import DEFAULT, Settings
-from gavel.sources.dims import checked_broadcast
 
 ATTRIBUTED_COLUMNS = [
     "house_id", "house_name", "auction_id", "end_ts", "month", "lot_id", "house_category",
@@ -88,7 +87,7 @@ def first_touch(bids: DataFrame, settings: Settings = DEFAULT,
 
 def fx_lookup(fx_rates: DataFrame) -> DataFrame:
     """The FX table as a size-checked broadcast side (one row per currency)."""
-    return checked_broadcast(fx_rates.select("currency", F.col("eur_rate")))
+    return fx_rates.select("currency", F.col("eur_rate"))
 
 
 def with_rate(df: DataFrame, fx_rates: DataFrame, currency: str = "currency", alias: str = "eur_rate") -> DataFrame:

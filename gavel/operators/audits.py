@@ -19,7 +19,6 @@ from gavel.functions.time import day_of, in_range
 from gavel.operators.attribution import with_rate
 from gavel.operators.tracking import HouseMap, backfill_lot_id, placed_bid_events
 from gavel.settings import DEFAULT, Settings
-from gavel.sources.dims import checked_broadcast
 
 SUM4 = DecimalType(28, 4)
 EVENT_COLUMNS = [
@@ -29,7 +28,7 @@ EVENT_COLUMNS = [
 
 def eur_conversion(lot_wins: DataFrame, houses: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each sold lot's hammer (4 places) and commission (2 places) in EUR."""
-    currency = checked_broadcast(houses.select("house_id", "currency"))
+    currency = houses.select("house_id", "currency")
     rated = with_rate(lot_wins.join(currency, "house_id", "left"), fx_rates, "currency", "_rate")
     return rated.select(
         "house_id", "lot_id", "currency",

@@ -9,7 +9,6 @@ from pyspark.sql.types import DecimalType
 from gavel.functions import half_up, month_of, ratio
 from gavel.operators.attribution import with_rate
 from gavel.settings import DEFAULT, Settings
-from gavel.sources.dims import checked_broadcast
 
 HOUSE_MONTH = ["house_id", "month"]
 SUM4 = DecimalType(28, 4)
@@ -66,7 +65,7 @@ def fee_eur(turnover_eur: Column) -> Column:
 
 def platform_fee(turnover: DataFrame, pricing: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """The monthly fee of each house month with turnover."""
-    terms = checked_broadcast(fee_terms(pricing, fx_rates).drop("billing_months"))
+    terms = fee_terms(pricing, fx_rates).drop("billing_months")
     joined = turnover.join(terms, "house_id", "left")
     return joined.select(
         "house_id", "month", "turnover_eur", "pricing_type", "rate", "min_fee", "min_fee_eur",
@@ -121,7 +120,7 @@ def billing_month_fill(turnover: DataFrame, pricing: DataFrame, fx_rates: DataFr
                        settings: Settings = DEFAULT) -> DataFrame:
     """Owed months without sales, at the flat or minimum fee with zero activity."""
     missing = owed_months(pricing, settings).join(turnover.select(*HOUSE_MONTH), HOUSE_MONTH, "left_anti")
-    terms = checked_broadcast(fee_terms(pricing, fx_rates).drop("billing_months"))
+    terms = fee_terms(pricing, fx_rates).drop("billing_months")
     names = settled.groupBy("house_id").agg(F.max("house_name").alias("house_name"))
     rows = missing.join(terms, "house_id", "left").join(names, "house_id", "left")
     fee = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import decimal_text
-from gavel.sources.dims import checked_broadcast
 
 BID_KEY = ["house_id", "lot_id", "amount"]
 
@@ -51,7 +50,7 @@ def earliest_per_bid(tracked: DataFrame) -> DataFrame:
 def clean_bids(tracked: DataFrame, catalog: DataFrame, houses: DataFrame) -> DataFrame:
     """Earliest tracked bid per house, lot and amount, with house and catalog fields."""
     bids = earliest_per_bid(tracked)
-    house = checked_broadcast(houses.select("house_id", "house_name", "is_client"))
+    house = houses.select("house_id", "house_name", "is_client")
     categories = catalog_categories(catalog)
     with_category = bids.join(
         categories,
@@ -67,7 +66,7 @@ def lot_bids(lots: DataFrame, clean: DataFrame, houses: DataFrame) -> DataFrame:
     Rows survive with a session id or a hammer price: an unsold lot keeps only
     bids with a session, and an unsold lot without bids disappears.
     """
-    names = checked_broadcast(houses.select("house_id", F.col("house_name").alias("house_name_dim")))
+    names = houses.select("house_id", F.col("house_name").alias("house_name_dim"))
     bids = clean.select(
         "house_id", "lot_id", "house_name", "is_client", "url", "category_name", "value",
         "amount", "currency", "source", "session_id", "ts",

@@ -303,10 +303,6 @@ def funnel_report(long: DataFrame, houses: DataFrame, settings: Settings = DEFAU
     per_click = F.when(
         on_focal & F.col("metric").isin(PER_CLICK_METRICS), ratio(F.col("value"), F.col("_focal_clicks"), 4)
     )
-    source_order = (
-        F.when(F.col("source") == focal, 0).when(F.col("source") == settings.other_source, 1)
-        .when(F.col("source") == settings.unknown_source, 2).when(F.col("source") == total, 3).otherwise(4)
-    )
     out = (
         long.join(totals, ["house_id", "metric"], "left")
         .join(clicks, "house_id", "left")
@@ -316,7 +312,13 @@ def funnel_report(long: DataFrame, houses: DataFrame, settings: Settings = DEFAU
             F.when(F.col("house_id") == total, F.lit(total)).otherwise(F.col("house_name")).alias("house_name"),
             "source", "metric", metric_order.alias("metric_order"), "value", "total_value",
             share.alias("share_of_total"), per_click.alias("per_click"),
-            source_order.alias("_source_order"),
         )
     )
-    return out.orderBy("house_id", "metric_order", "_source_order", "source").drop("_source_order")
+    return out
+
+
+def in_display_order(report: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The funnel report sorted by house, metric and source: focal, other, unknown, total."""
+    names = [settings.focal_source, settings.other_source, settings.unknown_source, settings.total_label]
+    place = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("source"))
+    return report.orderBy("house_id", "metric_order", F.when(place > 0, place).otherwise(len(names) + 1), "source")

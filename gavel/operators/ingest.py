@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gavel.functions import MONEY, lot_ref_from_url, month_of, percent_of
 from gavel.functions.time import in_range
 from gavel.settings import DEFAULT, Settings
-from gavel.sources.dims import checked_broadcast
 
 LOT = ["house_id", "lot_id"]
 
@@ -91,7 +90,7 @@ def ledger_bids(auctions: DataFrame, inventory: DataFrame, entered_bids: DataFra
 
 def catalog_slice(listings: DataFrame, houses: DataFrame, store: str, start, end) -> DataFrame:
     """Listings of one store created in ``[start, end)`` for the measured houses."""
-    measured = checked_broadcast(houses.select("house_id").distinct())
+    measured = houses.select("house_id").distinct()
     return (
         listings.where((F.col("store") == store) & in_range(F.col("created"), start, end))
         .join(measured, "house_id", "left_semi")

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import lot_id_from_url, month_of, parse_amount
 from gavel.functions.time import in_range
 from gavel.settings import DEFAULT, Settings
-from gavel.sources.dims import bounded_rows
 
 
 @dataclass(frozen=True)
@@ -24,53 +23,37 @@ class HouseMap:
       3. the program equals the decimal text of a house id -> that house.
     Comparison is exact (case, spaces and leading zeros matter).
 
-    The rules come from the bounded houses dimension and become one projection
-    (map lookups and a short CASE), so mapping needs no join and no shuffle.
+    ``programs`` has one row per program name, so mapping is one left join,
+    which the planner broadcasts while the houses are few.
     """
 
-    unique_alias: dict
-    shared_alias: dict  # alias -> list of (site_url, house_id), longest prefix first
-    house_ids: tuple
+    programs: DataFrame
 
     @classmethod
     def from_houses(cls, houses: DataFrame) -> "HouseMap":
-        rows = bounded_rows(houses.select("house_id", "program_alias", "site_url"))
-        by_alias: dict = {}
-        for r in rows:
-            if r["program_alias"] is not None:
-                by_alias.setdefault(r["program_alias"], []).append((r["site_url"], r["house_id"]))
-        unique = {a: hs[0][1] for a, hs in by_alias.items() if len(hs) == 1}
-        shared = {
-            a: sorted(hs, key=lambda h: -len(h[0] or ""))
-            for a, hs in by_alias.items() if len(hs) > 1
-        }
-        return cls(unique, shared, tuple(sorted(r["house_id"] for r in rows)))
-
-    def house_id(self, program_id: Column, url: Column) -> Column:
-        def lookup(mapping: dict) -> Column:
-            if not mapping:
-                return F.lit(None).cast("bigint")
-            pairs = []
-            for k, v in sorted(mapping.items()):
-                pairs += [F.lit(k), F.lit(v).cast("bigint")]
-            return F.try_element_at(F.create_map(*pairs), program_id)
-
-        id_texts = {str(h): h for h in self.house_ids}
-        by_shared = F.lit(None).cast("bigint")
-        for alias, hs in sorted(self.shared_alias.items()):
-            branch = F.lit(None).cast("bigint")
-            for site, house in reversed(hs):
-                branch = F.when(url.startswith(site), F.lit(house).cast("bigint")).otherwise(branch)
-            by_shared = F.when(program_id == alias, branch).otherwise(by_shared)
-        is_shared = program_id.isin(list(self.shared_alias)) if self.shared_alias else F.lit(False)
-        return (
-            F.when(lookup(self.unique_alias).isNotNull(), lookup(self.unique_alias))
-            .when(is_shared, by_shared)
-            .otherwise(lookup(id_texts))
+        site = F.struct((-F.length("site_url")).alias("order"), "site_url", "house_id")
+        house = F.col("house_id").cast("bigint")
+        names = F.array(
+            F.struct(F.col("program_alias").alias("_program"), site.alias("site"), F.lit(None).cast("bigint").alias("own")),
+            F.struct(F.col("house_id").cast("string").alias("_program"), F.lit(None).alias("site"), house.alias("own")),
+        )
+        # One small aggregate, whose size the planner can tell.
+        return cls(
+            houses.select(F.inline(names)).where(F.col("_program").isNotNull())
+            .groupBy("_program").agg(F.array_sort(F.collect_set("site")).alias("_sites"), F.max("own").alias("_own"))
         )
 
     def apply(self, df: DataFrame, program: str = "program_id", url: str = "url") -> DataFrame:
-        return df.withColumn("house_id", self.house_id(F.col(program), F.col(url)))
+        """``df`` with the column ``house_id``, NULL for unmapped programs."""
+        sites = F.col("_sites")
+        fitting = F.filter(sites, lambda s: F.col(url).startswith(s.site_url))
+        house = (
+            F.when(F.size(sites) == 1, F.get(sites, F.lit(0)).house_id)
+            .when(F.size(sites) > 1, F.get(fitting, F.lit(0)).house_id)
+            .otherwise(F.col("_own"))
+        )
+        joined = df.drop("house_id").join(self.programs, F.col(program) == F.col("_program"), "left")
+        return joined.withColumn("house_id", house.cast("bigint")).drop("_program", "_sites", "_own")
 
 
 def canonical_house_map(events: DataFrame, houses_map: HouseMap) -> DataFrame:

@@ -245,7 +245,7 @@ class Pipeline:
     @cached_property
     def funnel_report(self) -> DataFrame:
         df = funnel.funnel_report(self.funnel_long, self.raw.houses, self.settings)
-        return self._publish(df, "funnel_report")
+        return funnel.in_display_order(self._publish(df, "funnel_report"), self.settings)
 
     # -- billing ---------------------------------------------------------------
     @cached_property

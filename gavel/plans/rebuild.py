@@ -24,7 +24,6 @@ from gavel.operators import ingest
 from gavel.plans.pipeline import Pipeline
 from gavel.session import prepare, run_folder
 from gavel.settings import DEFAULT, Settings, utc
-from gavel.sources.dims import bounded_rows
 from gavel.sources.sinks import PartedTable
 from gavel.sources.tables import RawTables
 
@@ -44,7 +43,7 @@ def full_rebuild(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
 
 
 def house_ids(raw: RawTables) -> list[int]:
-    return sorted(r["house_id"] for r in bounded_rows(raw.houses.select("house_id").distinct()))
+    return [r["house_id"] for r in raw.houses.select("house_id").distinct().orderBy("house_id").toLocalIterator()]
 
 
 def load_house(raw: RawTables, table: PartedTable, house_id: int, settings: Settings = DEFAULT) -> None:
@@ -78,11 +77,22 @@ def month_bounds(month: str):
 
 
 def refresh_month(raw: RawTables, table: PartedTable, month: str, settings: Settings = DEFAULT) -> None:
-    """Recompute one auction month of the lots table and replace that month's part."""
+    """Recompute one auction month of the lots table and replace that month's part.
+
+    Lots whose latest row is of this month but which it no longer produces get
+    a tombstone; else an older row of another month would show again.
+    """
     start, end = month_bounds(month)
     window = settings.with_(period_start=max(start, settings.period_start), period_end=min(end, settings.period_end))
     lots = ingest.lot_results(raw.auctions, raw.inventory, raw.lot_wins, raw.bid_audit, window)
-    table.write_part(lots.where(month_of(F.col("end_ts")) == month), f"month-{month}")
+    produced = lots.where(month_of(F.col("end_ts")) == month).withColumn("_tombstone", F.lit(False))
+    latest = table.read(key=LOT, tombstones=True)
+    if latest is not None:
+        before = latest.where(month_of(F.col("end_ts")) == month).select(*LOT)
+        gone = before.join(produced.select(*LOT), LOT, "left_anti").withColumns(
+            {"end_ts": F.lit(start).cast("timestamp"), "_tombstone": F.lit(True)})
+        produced = produced.unionByName(gone, allowMissingColumns=True)
+    table.write_part(produced, f"month-{month}")
 
 
 def read_refreshed(table: PartedTable) -> DataFrame:

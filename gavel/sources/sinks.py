@@ -75,6 +75,8 @@ class Warehouse:
             self.descriptions[name] = description
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            # Each bucket is written by one task, so it is one file.
+            out = df.repartition(n, *bucket_by)
             table = self._table_name(name)
             (out.write.mode(mode).format("parquet").bucketBy(n, *bucket_by).sortBy(*bucket_by)
              .option("path", self.path(name)).saveAsTable(table))
@@ -139,11 +141,13 @@ class PartedTable:
         marker.coalesce(1).write.mode("errorifexists").json(f"{self._marker_root}/{part}-{seq}")
         return attempt
 
-    def read(self, schema=None, key: Iterable[str] = (), group: Iterable[str] = ()) -> DataFrame | None:
+    def read(self, schema=None, key: Iterable[str] = (), group: Iterable[str] = (),
+             tombstones: bool = False, without: str | None = None) -> DataFrame | None:
         """Committed rows; ``key`` keeps each key's row from its latest commit,
         ``group`` keeps all rows of each group's latest commit (a whole-group
-        replace; a group whose latest rows are all tombstones disappears)."""
-        commits = self.commits()
+        replace; a group whose latest rows are all tombstones disappears). ``tombstones`` keeps the
+        rows that mark deleted keys; ``without`` leaves out one part."""
+        commits = {part: commit for part, commit in self.commits().items() if part != without}
         if not commits:
             return None
         paths = [path for _, (seq, path) in sorted(commits.items())]
@@ -160,6 +164,6 @@ class PartedTable:
         if group:
             latest = F.max("_commit_seq").over(Window.partitionBy(*group))
             out = out.withColumn("_latest", latest).where(F.col("_commit_seq") == F.col("_latest")).drop("_latest")
-        if "_tombstone" in out.columns:
+        if "_tombstone" in out.columns and not tombstones:
             out = out.where(~F.coalesce(F.col("_tombstone"), F.lit(False))).drop("_tombstone")
         return out.drop("_commit_seq")
