@@ -3,9 +3,9 @@
 A passage of ``window`` words that also starts earlier (in a document with a
 smaller id, or earlier in the same document) is removed wherever it recurs.
 
-1. Every window has one characteristic phrase: of its runs of five words, the
+1. Every window has one characteristic phrase: of its runs of eight words, the
    one with the smallest hash. Equal windows have equal characteristic phrases,
-   and neighbouring windows mostly share theirs, so about an eighth of the
+   and neighbouring windows mostly share theirs, so about a seventh of the
    words begin one. Counting them confirms which passages can recur at all.
 2. Documents are dealt into shards of bounded size. Each shard compiles an
    Aho-Corasick automaton of just the recurring phrases that its own documents
@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from gavel.llm.words import MANY, Words, slices, words
 
-PHRASE = 5
+PHRASE = 8
 SHARD_BYTES = 8 << 20
 LAST = np.iinfo(np.int64).max
 
