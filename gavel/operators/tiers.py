@@ -1,18 +1,16 @@
 """Lot price tiers from the distribution of lot prices.
 
-Exact quantiles are found without pulling the distribution into one task: an
-approximate sketch (mergeable, computed with partial aggregation) brackets each
-requested rank, one pass counts the rows below the bracket, and only the rows
-inside the bracket, a small fraction of the data set by the sketch accuracy,
-are ranked exactly.
+Exact quantiles are found without pulling the distribution into one task: passes
+over the prices count them in ranges and narrow down the range that holds a rank.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions.money import MONEY
@@ -46,50 +44,36 @@ def _rank_targets(n: int, qs: Sequence[float]) -> list[int]:
     return [max(1, math.ceil(q * n - 1e-9)) for q in qs]
 
 
-def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], accuracy: int = 10000) -> dict:
-    """Exact ``percentile_disc``-style quantiles: the value at rank ceil(q × N).
+def exact_quantiles(df: DataFrame, column: str, qs: Sequence[float], cells: int = 4096) -> dict:
+    """Exact ``percentile_disc``-style quantiles of a decimal column: the value at rank ceil(q × N).
 
-    Returns ``{"n", "min", "max", "values": [...]}``. Work per pass is
-    distributed; the exact ranking touches only the bracket rows.
+    Returns ``{"n", "min", "max", "values": [...]}``. Each pass counts the values in at most
+    ``cells`` equal ranges and goes on in the one that holds the rank, until it holds one value.
+    A pass is a partial aggregate, however often values repeat.
     """
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"))
-    fractions = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-2.0 / accuracy, 2.0 / accuracy)})
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.percentile_approx("v", fractions, accuracy).alias("approx"),
-    ).first()
-    n = stats["n"]
+    scale = df.schema[column].dataType.scale
+    values = df.where(F.col(column).isNotNull()).select((F.col(column) * F.lit(10**scale)).cast("bigint").alias("v"))
+    n, least, most = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
     if n == 0:
         return {"n": 0, "min": None, "max": None, "values": [None for _ in qs]}
-    approx = dict(zip(fractions, stats["approx"]))
-    targets = _rank_targets(n, qs)
-    results = []
-    for q, k in zip(qs, targets):
-        lo_f = min(1.0, max(0.0, q - 2.0 / accuracy))
-        hi_f = min(1.0, max(0.0, q + 2.0 / accuracy))
-        lo, hi = approx[lo_f], approx[hi_f]
-        while True:
-            counts = values.agg(
-                F.count_if(F.col("v") < F.lit(lo)).alias("below"),
-                F.count_if((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).alias("inside"),
-            ).first()
-            below, inside = counts["below"], counts["inside"]
-            if below < k <= below + inside:
-                break
-            # The sketch missed its bound: widen the bracket to the full range.
-            lo, hi = stats["lo"], stats["hi"]
-        # Distinct values of the bracket with their counts: a repeated price
-        # collapses to one row before the (bracket-sized) ordered window.
-        bracket = (
-            values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            .groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        )
-        running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cumulative = bracket.withColumn("cum", F.sum("c").over(running))
-        results.append(cumulative.where(F.col("cum") >= k - below).agg(F.min("v")).first()[0])
-    return {"n": n, "min": stats["lo"], "max": stats["hi"], "values": results}
+
+    def at_rank(rank: int) -> int:
+        low, high = least, most
+        while low < high:
+            width = (high - low) // cells + 1
+            cell = F.expr(f"(v - {low}L) div {width}L")
+            counts = values.where(F.col("v").between(low, high)).groupBy(cell.alias("cell")).count().collect()
+            for found, count in sorted(counts):
+                if rank <= count:
+                    break
+                rank -= count
+            low, high = low + found * width, min(high, low + (found + 1) * width - 1)
+        return low
+
+    def price(units: int) -> Decimal:
+        return Decimal(units).scaleb(-scale)
+
+    return {"n": n, "min": price(least), "max": price(most), "values": [price(at_rank(k)) for k in _rank_targets(n, qs)]}
 
 
 def price_thresholds(spark: SparkSession, prices: DataFrame, settings: Settings = DEFAULT,
@@ -97,7 +81,7 @@ def price_thresholds(spark: SparkSession, prices: DataFrame, settings: Settings
     """One row: p50, p80 (the configured cuts), min and max of lot prices."""
     q_low, q_high = settings.tier_cuts
     if exact:
-        found = exact_quantiles(prices, "lot_price", [q_low, q_high], settings.quantile_accuracy)
+        found = exact_quantiles(prices, "lot_price", [q_low, q_high])
         row = [(found["values"][0], found["values"][1], found["min"], found["max"])]
         return spark.createDataFrame(row, "p50 decimal(18,4), p80 decimal(18,4), min_price decimal(18,4), max_price decimal(18,4)")
     cuts = F.percentile_approx("lot_price", [q_low, q_high], settings.quantile_accuracy)

@@ -173,10 +173,12 @@ def override_currency(bids: DataFrame, overrides: dict) -> DataFrame:
     return bids.withColumn("currency", F.when(is_forced, forced).otherwise(F.col("currency")))
 
 
-def tracked_bids(events: DataFrame, houses_map: HouseMap, settings: Settings = DEFAULT) -> DataFrame:
-    """The tracked-bids table: placed bids with house, lot id, amount and currency."""
-    bids = backfill_lot_id(bid_events(events, houses_map, settings))
-    return override_currency(bids, settings.currency_overrides).select(
+def tracked_bids(bids: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The tracked-bids table: ``bid_events`` with lot ids filled in and currencies corrected.
+
+    Filling reads its input three times, so pass a written table.
+    """
+    return override_currency(backfill_lot_id(bids), settings.currency_overrides).select(
         "house_id", "lot_id", "url", "label", "value", "amount", "currency", "source", "session_id", "ts"
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import (
     attribution,
+    audits,
     billing,
     cleaning,
     funnel,
@@ -56,6 +57,15 @@ class Pipeline:
     DESCRIPTIONS = {
         "lots": "One row per lot of an auction ending in the period, with its sale result.",
         "ledger_bids": "Ledger bids with a bid time on lots of the period.",
+        "catalog_archive": "Marketplace listings created before the live store began.",
+        "catalog_live": "Marketplace listings of the live store.",
+        "catalog_latest": "The latest marketplace listing of each house and lot reference.",
+        "mapped_bids": "Placed-bid tracking events with a house, and the lot id of their URL.",
+        "ledger_matches": "Lot bids with the ledger bid that each was matched to.",
+        "placeholder_wins": "Winning bids assumed for sold lots without tracked bids.",
+        "bidder_summary": "Bidders, bids, underbidders and multi-lot bidders per house and source.",
+        "monthly_turnover": "Value of the won lots per house and month.",
+        "bid_quarantine": "Placed-bid events that cannot be used, with the reason.",
         "catalog": "Marketplace listings of the measured houses without identical rows.",
         "tracked_bids": "Placed-bid tracking events with house, lot id and parsed amount.",
         "clean_bids": "Earliest tracked bid per house, lot and amount.",
@@ -71,7 +81,7 @@ class Pipeline:
 
     # Tables keyed by lot are bucketed on it, so the per-lot windows and
     # aggregates downstream reuse the written partitioning.
-    BUCKETED = {"lot_bids", "attributed_bids", "settled_bids", "lot_price_tiers", "lot_prices"}
+    BUCKETED = {"lot_bids", "ledger_matches", "attributed_bids", "settled_bids", "lot_price_tiers", "lot_prices"}
 
     def _publish(self, df: DataFrame, name: str, cluster_by=()) -> DataFrame:
         """Write a published table, or at least cut its lineage.
@@ -105,7 +115,12 @@ class Pipeline:
 
     @cached_property
     def catalog_slices(self) -> list[DataFrame]:
-        return ingest.catalog_slices(self.raw.listings, self.raw.houses, self.settings)
+        archive, live = ingest.catalog_slices(self.raw.listings, self.raw.houses, self.settings)
+        return [self._publish(archive, "catalog_archive"), self._publish(live, "catalog_live")]
+
+    @cached_property
+    def latest_catalog(self) -> DataFrame:
+        return self._publish(ingest.latest_catalog(*self.catalog_slices), "catalog_latest", ["house_id", "lot_ref"])
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -121,10 +136,19 @@ class Pipeline:
         df = tracking.registrations(self.raw.tracking_events, self.house_map, self.settings)
         return self._publish(df, "registrations")
 
+    @cached_property
+    def mapped_bids(self) -> DataFrame:
+        # Written once, so that filling in lot ids does not read all events again.
+        return self._publish(tracking.bid_events(self.raw.tracking_events, self.house_map, self.settings), "mapped_bids")
+
     @cached_property
     def tracked_bids(self) -> DataFrame:
-        df = tracking.tracked_bids(self.raw.tracking_events, self.house_map, self.settings)
-        return self._publish(df, "tracked_bids", LOT)
+        return self._publish(tracking.tracked_bids(self.mapped_bids, self.settings), "tracked_bids", LOT)
+
+    @cached_property
+    def bid_quarantine(self) -> DataFrame:
+        df = audits.bid_quarantine(self.raw.tracking_events, self.lots, self.house_map, self.settings)
+        return self._publish(df, "bid_quarantine")
 
     # -- cleaning and matching ---------------------------------------------------
     @cached_property
@@ -139,7 +163,7 @@ class Pipeline:
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return matching.match_bids(self.lot_bids, self.ledger, self.settings)
+        return self._publish(matching.match_bids(self.lot_bids, self.ledger, self.settings), "ledger_matches", LOT)
 
     @cached_property
     def house_currencies(self) -> DataFrame:
@@ -147,7 +171,7 @@ class Pipeline:
 
     @cached_property
     def placeholders(self) -> DataFrame:
-        return matching.placeholder_wins(self.lot_bids, self.house_currencies, self.settings)
+        return self._publish(matching.placeholder_wins(self.lot_bids, self.house_currencies, self.settings), "placeholder_wins")
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -203,7 +227,7 @@ class Pipeline:
 
     @cached_property
     def bidder_summary(self) -> DataFrame:
-        return funnel.bidder_summary(self.attributed_bids, self.settled_bids, self.settings)
+        return self._publish(funnel.bidder_summary(self.attributed_bids, self.settled_bids, self.settings), "bidder_summary")
 
     @cached_property
     def bidder_stats(self) -> DataFrame:
@@ -250,7 +274,7 @@ class Pipeline:
     # -- billing ---------------------------------------------------------------
     @cached_property
     def monthly_turnover(self) -> DataFrame:
-        return billing.monthly_turnover(self.settled_bids)
+        return self._publish(billing.monthly_turnover(self.settled_bids), "monthly_turnover")
 
     @cached_property
     def platform_fee(self) -> DataFrame:

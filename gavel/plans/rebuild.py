@@ -34,7 +34,6 @@ def full_rebuild(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     """Rebuild all published tables; returns (table, path, rows) per table."""
     p = Pipeline.open(spark, input_dir, settings)
     p.build_all()
-    p.warehouse.write_descriptions()
     rows = [(name, p.warehouse.path(name), p.warehouse.read(name).count()) for name in p.warehouse.tables]
     spark.createDataFrame([(p.warehouse.root, len(rows))], "root string, tables int").coalesce(1).write.json(
         f"{p.warehouse.root}/_complete"
@@ -63,10 +62,12 @@ def extract_lots_by_house(raw: RawTables, table: PartedTable, settings: Settings
     return table.read()
 
 
-def resume_house_extract(spark: SparkSession, input_dir: str) -> DataFrame:
+def resume_house_extract(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
+    """The lots table, loaded house by house; called again with the same ``folder`` it
+    continues an interrupted load. By default it starts a new one."""
     prepare(spark)
     raw = RawTables(spark, input_dir)
-    table = PartedTable(spark, run_folder(spark, "lots-by-house"))
+    table = PartedTable(spark, folder or run_folder(spark, "lots-by-house"))
     return extract_lots_by_house(raw, table).select(*ingest.LOT_COLUMNS)
 
 

@@ -38,8 +38,7 @@ def catalog_extract(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def catalog_latest_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
-    p = _p(spark, input_dir)
-    return ingest.latest_catalog(*p.catalog_slices)
+    return _p(spark, input_dir).latest_catalog
 
 
 # -- tracking ----------------------------------------------------------------
@@ -54,7 +53,7 @@ def tracked_bids_extract(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def lot_id_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
     p = _p(spark, input_dir)
-    return tracking.lot_id_backfill(tracking.bid_events(p.raw.tracking_events, p.house_map, p.settings))
+    return tracking.lot_id_backfill(p.mapped_bids)
 
 
 def bid_value_parse(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -360,8 +359,7 @@ def catalog_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bid_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
-    p = _p(spark, input_dir)
-    return audits.bid_quarantine(p.raw.tracking_events, p.lots, p.house_map, p.settings)
+    return _p(spark, input_dir).bid_quarantine
 
 
 def new_bidders_by_source_month(spark: SparkSession, input_dir: str) -> DataFrame:

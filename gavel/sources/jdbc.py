@@ -19,17 +19,22 @@ from pyspark.sql import functions as F
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: Mapping[str, str] | None = None,
               partition_column: str | None = None, lower_bound: int | None = None,
               upper_bound: int | None = None, num_partitions: int | None = None,
-              fetch_size: int = 10_000) -> DataFrame:
+              fetch_size: int = 10_000, with_clause: str | None = None) -> DataFrame:
     """One database table or query as a DataFrame.
 
     A query (text starting with SELECT) is wrapped as a derived table so the
-    database applies its filters. With a numeric ``partition_column`` and
+    database applies its filters. Databases do not accept ``WITH`` inside one,
+    so a query's common tables go into ``with_clause`` (``WITH t AS (...)``). With a numeric ``partition_column`` and
     bounds the read is split into ``num_partitions`` range scans.
     """
     source = table_or_query.strip()
+    if source.lower().startswith("with "):
+        raise ValueError("pass the WITH part of a query as with_clause")
     if source.lower().startswith("select"):
         source = f"({source}) extract_source"
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", source).option("fetchsize", fetch_size)
+    if with_clause:
+        reader = reader.option("prepareQuery", with_clause)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     if partition_column is not None:

@@ -1,10 +1,12 @@
 """Writing tables: plain loads, published tables, and tables committed in parts.
 
-Nothing here deletes data it did not write in the same run. A published table
-is replaced by writing a new run folder; a table built in parts (one part per
-house, month or streaming micro-batch) is replaced part by part through commit
-markers, so an interrupted load never leaves half a part visible and a rerun
-never appends a part twice.
+Nothing here deletes data. A table has a name in the session's catalog, which is a view of its
+latest version: a load writes a new folder and then switches the view, so readers see the old
+rows until the new ones are complete, and a load that fails changes nothing for them. The name
+lasts as long as the catalog does (across sessions with a metastore). A table built in parts
+(one part per house, month or streaming micro-batch) is replaced part by part through commit
+markers, so an interrupted load never leaves half a part visible and a rerun never appends a
+part twice.
 """
 
 from __future__ import annotations
@@ -17,23 +19,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-_LOADED: set[str] = set()
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def write_table(df: DataFrame, target: str, mode: str = "overwrite", fmt: str = "parquet",
+def switch_view(spark: SparkSession, name: str, relation: str, path: str, description: str = "") -> None:
+    """Make the catalog name ``name`` show ``relation``, whose files lie in ``path``."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} COMMENT {_quoted(description)} "
+        f"TBLPROPERTIES ('version_path' = {_quoted(path)}) AS SELECT * FROM {relation}"
+    )
+
+
+def version_path(spark: SparkSession, name: str) -> str | None:
+    """The folder of the version that ``name`` shows; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"SHOW TBLPROPERTIES {name} ('version_path')").first()["value"]
+
+
+def write_table(df: DataFrame, name: str, folder: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = ()) -> None:
-    """Truncating (``overwrite``) or appending load of ``df`` into ``target``.
+    """Truncating (``overwrite``) or appending load of ``df`` into the table ``name``.
 
-    A truncating load replaces only a table this process loaded itself; an
-    existing table from elsewhere is refused rather than deleted.
+    A truncating load writes a new version under ``folder``; an appending one adds to the
+    version in place, or makes the first.
     """
-    if mode == "overwrite" and target not in _LOADED:
-        mode = "errorifexists"
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    _LOADED.add(target)
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    spark = df.sparkSession
+    path = version_path(spark, name) if mode == "append" else None
+    path = path or f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    switch_view(spark, name, f"parquet.`{path}`", path)
 
 
 class Warehouse:
@@ -41,14 +59,15 @@ class Warehouse:
 
     ``publish`` writes a table sorted within partitions on its cluster columns
     (Parquet min/max statistics then skip row groups on those keys) and returns
-    it read back, which also cuts the lineage for every later reader.
+    it read back, which also cuts the lineage for every later reader. The
+    catalog name ``gavel_<name>`` then shows this run's table instead of the
+    previous run's.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()
-        self.descriptions: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -68,27 +87,22 @@ class Warehouse:
         shuffle. The bucket count defaults to the session's shuffle partitions.
         """
         out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
-        # A table is replaced only when this run wrote it; anything else is refused.
+        # Within a run a table can be written again; a folder from elsewhere is refused.
         mode = "overwrite" if name in self._written else "errorifexists"
         self._written.add(name)
-        if description:
-            self.descriptions[name] = description
         if bucket_by:
             n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             # Each bucket is written by one task, so it is one file.
             out = df.repartition(n, *bucket_by)
-            table = self._table_name(name)
+            relation = self._table_name(name)
             (out.write.mode(mode).format("parquet").bucketBy(n, *bucket_by).sortBy(*bucket_by)
-             .option("path", self.path(name)).saveAsTable(table))
-            return self.spark.table(table)
-        out.write.mode(mode).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
-
-    def write_descriptions(self) -> None:
-        """Write the table descriptions of this run as one small JSON table."""
-        rows = sorted(self.descriptions.items())
-        notes = self.spark.createDataFrame(rows, "table string, description string")
-        notes.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_descriptions")
+             .option("path", self.path(name)).saveAsTable(relation))
+            written = self.spark.table(relation)
+        else:
+            out.write.mode(mode).parquet(self.path(name))
+            relation, written = f"parquet.`{self.path(name)}`", self.read(name)
+        switch_view(self.spark, f"gavel_{name}", relation, self.path(name), description or "")
+        return written
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

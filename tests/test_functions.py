@@ -58,7 +58,7 @@ def test_label_backfill_takes_smallest_lot(spark):
                "10", "SEK", "other", 1, ts("2025-03-01 10:00:00"), ts("2025-03-01 10:00:00")) for lot in (7, 5, None)]
     raw = RawTables.from_frames(spark, **frames(spark, houses=houses, tracking_events=events))
     hm = tracking.HouseMap.from_houses(raw.houses)
-    got = sorted(r["lot_id"] for r in tracking.tracked_bids(raw.tracking_events, hm).collect())
+    got = sorted(r["lot_id"] for r in tracking.tracked_bids(tracking.bid_events(raw.tracking_events, hm)).collect())
     assert got == [5, 5, 7]
 
 
@@ -75,12 +75,26 @@ def test_shared_alias_split_by_site(spark):
 def test_exact_quantiles_match_sorting(spark):
     values = [Decimal(x) for x in [5, 1, 3, 3, 3, 9, 2, 8, 7, 3]]
     df = spark.createDataFrame([(v,) for v in values], "lot_price decimal(18,4)")
-    found = tiers.exact_quantiles(df, "lot_price", [0.5, 0.8], accuracy=100)
+    found = tiers.exact_quantiles(df, "lot_price", [0.5, 0.8], cells=100)
     ordered = sorted(values)
     assert found["values"] == [ordered[4], ordered[7]]
     assert (found["min"], found["max"]) == (Decimal(1), Decimal(9))
 
 
+def test_exact_quantiles_narrow_down_wide_and_repeated_prices(spark):
+    values = [Decimal("0.0001"), Decimal("99999999999999.9999")] + [Decimal("250.5")] * 500 + [Decimal(k) / 100 for k in range(1, 300)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "lot_price decimal(18,4)")
+    found = tiers.exact_quantiles(df, "lot_price", [0.0, 0.2, 0.5, 1.0], cells=7)
+    ordered = sorted(values)
+    assert found["values"] == [ordered[0], ordered[160], ordered[400], ordered[-1]]
+    assert tiers.exact_quantiles(df.limit(0), "lot_price", [0.5])["values"] == [None]
+
+
+def test_currency_override_changes_only_the_named_houses(spark):
+    bids = spark.createDataFrame([(1, "EUR"), (2, "EUR"), (1, None)], "house_id long, currency string")
+    assert [tuple(r) for r in tracking.override_currency(bids, {1: "SEK"}).collect()] == [(1, "SEK"), (2, "EUR"), (1, "SEK")]
+
+
 def test_optional_fixes(spark):
     from gavel.functions.money import normalize_money
     from gavel.operators import funnel

@@ -89,3 +89,18 @@ def test_month_refresh_converges_to_full_extract(spark, data_dir, pipeline):
     result = rebuild.read_refreshed(table).select(*ingest.LOT_COLUMNS)
     expected = pipeline.lots.select(*ingest.LOT_COLUMNS)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_house_extract_continues_in_its_folder(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="gavel-continue-")
+    source = RawTables(spark, f"{data_dir}/sf0.001")
+    for house in rebuild.house_ids(source)[1:]:  # all but one were loaded before the stop
+        PartedTable(spark, folder).write_part(spark.createDataFrame([], source_schema(spark, source)), f"house-{house}")
+    before = PartedTable(spark, folder).commits()
+    rebuild.resume_house_extract(spark, f"{data_dir}/sf0.001", folder)
+    after = PartedTable(spark, folder).commits()
+    assert len(after) == len(before) + 1 and before.items() <= after.items()
+
+
+def source_schema(spark, source):
+    return ingest.lot_results(source.auctions, source.inventory, source.lot_wins, source.bid_audit).schema

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from conftest import SCHEMAS, dec
-from gavel.sources.jdbc import read_reference_csv, read_tenants
+from gavel.sources.jdbc import read_jdbc, read_reference_csv, read_tenants
 from gavel.sources.sinks import PartedTable, Warehouse
 
 
@@ -62,24 +65,38 @@ def test_parted_table_commits_and_upserts(spark):
 
 def test_write_table_and_time_range_read(spark):
     from conftest import ts
-    from gavel.sources.sinks import write_table
+    from gavel.sources.sinks import version_path, write_table
     from gavel.sources.tables import read_table
 
-    folder = tempfile.mkdtemp(prefix="gavel-load-") + "/clicks"
+    folder = tempfile.mkdtemp(prefix="gavel-load-")
     rows = [("a", ts("2024-12-31 23:59:59")), ("a", ts("2025-01-01 00:00:00")), ("b", ts("2025-06-30 12:00:00"))]
     df = spark.createDataFrame(rows, "program_id string, ts timestamp")
-    write_table(df, folder)
-    write_table(df, folder, mode="append")
-    assert spark.read.parquet(folder).count() == 6
-    write_table(df, folder)  # truncating load of a table this process loaded
-    assert spark.read.parquet(folder).count() == 3
-    foreign = tempfile.mkdtemp(prefix="gavel-foreign-")
-    df.write.parquet(f"{foreign}/t")
-    try:
-        write_table(df, f"{foreign}/t")
-        refused = False
-    except Exception:
-        refused = True
-    assert refused and spark.read.parquet(f"{foreign}/t").count() == 3
+    write_table(df, "loaded_clicks", folder)
+    write_table(df, "loaded_clicks", folder, mode="append")
+    assert spark.table("loaded_clicks").count() == 6
+    before = version_path(spark, "loaded_clicks")
+    write_table(df, "loaded_clicks", folder)
+    assert spark.table("loaded_clicks").count() == 3
+    assert spark.read.parquet(before).count() == 6  # the replaced version is not deleted
+    failing = df.withColumn("ts", F.expr("CAST(raise_error('stop') AS timestamp)"))
+    with pytest.raises(Exception, match="stop"):
+        write_table(failing, "loaded_clicks", folder)
+    assert spark.table("loaded_clicks").count() == 3
+    folder = version_path(spark, "loaded_clicks")
     window = read_table(spark, folder, "ts", ts("2025-01-01 00:00:00"), ts("2025-07-01 00:00:00"))
     assert sorted(r["program_id"] for r in window.collect()) == ["a", "b"]
+
+
+def test_published_name_shows_the_latest_run(spark):
+    base = tempfile.mkdtemp(prefix="gavel-runs-")
+    for run, rows in (("first", 5), ("second", 2)):
+        lots = spark.range(rows).withColumnRenamed("id", "lot_id")
+        Warehouse(spark, f"{base}/{run}").publish(lots, "named_lots", description="A house's lots.", bucket_by=["lot_id"], buckets=2)
+        assert spark.table("gavel_named_lots").count() == rows
+    assert spark.read.parquet(f"{base}/first/named_lots").count() == 5
+    assert spark.catalog.getTable("gavel_named_lots").description == "A house's lots."
+
+
+def test_with_clause_is_not_taken_for_a_table_name(spark):
+    with pytest.raises(ValueError, match="with_clause"):
+        read_jdbc(spark, "jdbc:none", "WITH t AS (SELECT 1) SELECT * FROM t")
