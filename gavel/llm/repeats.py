@@ -139,8 +139,9 @@ def _ids(table: pa.Table) -> np.ndarray:
 
 
 def _recurring_windows(window: int):
-    names = ["window", "shard", "id", "start", "n"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    # A place is the number s of a shard, or -1 - s if the window occurs there more than once.
+    names = ["window", "id", "start", "place"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32()]
 
     def run(docs: pa.Table, recurring: pa.Table) -> pa.Table:
         empty = pa.table([pa.array([], k) for k in kinds], names=names)
@@ -161,8 +162,8 @@ def _recurring_windows(window: int):
         hashes, doc, start = hashes[order], doc[order], start[order]
         first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
         times = np.diff(np.append(first, len(hashes)))
-        shard = np.full(len(first), docs["shard"][0].as_py())
-        columns = (hashes[first].view(np.int64), shard, doc[first], start[first], times)
+        shard = docs["shard"][0].as_py()
+        columns = (hashes[first].view(np.int64), doc[first], start[first], np.where(times > 1, -1 - shard, shard))
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
     return run
 
@@ -240,14 +241,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     by_shard = dealt.groupBy("shard")
     windows = by_shard.cogroup(recurring.groupBy("shard")).applyInArrow(
-        _recurring_windows(window), "window long, shard int, id long, start long, n long")
+        _recurring_windows(window), "window long, id long, start long, place int")
     firsts = (
         windows.groupBy("window")
-        .agg(F.min(F.struct("id", "start", "shard")).alias("first"), F.sum("n").alias("times"),
-             F.collect_list(F.struct("shard", "n")).alias("places"))
-        .where("times > 1").select("window", "first", F.explode("places").alias("place"))
-        .where("place.n > 1 OR place.shard != first.shard")
-        .select("window", "place.shard", "first.id", "first.start")
+        .agg(F.min(F.struct("id", "start", "place")).alias("first"), F.collect_list("place").alias("places"))
+        .where("size(places) > 1 OR places[0] < 0").select("window", "first", F.explode("places").alias("place"))
+        .where("place < 0 OR place != first.place")
+        .select("window", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("shard"), "first.id", "first.start")
     )
     schema = T.StructType([T.StructField("row", dealt.schema["row"].dataType), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType())])
