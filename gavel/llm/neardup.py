@@ -2,12 +2,12 @@
 
 1. Each document becomes its set of word n-grams and a MinHash signature. Documents
    with equal sets form one class, which one of them represents from here on.
-2. The signatures are sorted into a forest of prefix tries. A pair of similarity ``s``
-   shares a prefix of length ``d`` in one of ``t`` tries with probability
-   ``1 - (1 - s**d)**t``, so matched prefixes are shortened, level by level, until that
-   reaches the target recall at the threshold. On each level a node links its branches
-   through their smallest members: as many links as there are nodes, however many
-   documents meet in one. Links whose whole signatures are far apart go.
+2. Documents whose signatures agree in the first ``d`` marks of one of ``t`` runs of marks meet
+   in a node, a pair of similarity ``s`` with probability ``1 - (1 - s**d)**t``; ``d`` is as long
+   as the target recall at the threshold allows. In a node, sketches of the whole signatures
+   are compared, and all documents that close sketches connect, directly or through others,
+   are linked: one link fewer than there are documents, however many are close. Documents
+   that only share boilerplate can meet in one node, so none of them stands for the others.
 3. Linked documents are brought together in blocks of bounded size and every pair of
    them is verified exactly, by products of their n-gram incidence matrices. Only the
    number of links of each document and one link to its group leave a block, never a
@@ -15,7 +15,8 @@
 
 Groups larger than a block are dealt into several blocks and each two blocks are compared
 in a task of their own, so no task holds a whole group; the comparisons of one group of
-different texts still grow with the square of its size, as its links do.
+different texts still grow with the square of its size, as its links do. Large nodes are dealt
+out in the same way; documents of a node with sketches far apart cost a comparison for each pair.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ TREES = 16
 DEPTH = 8
 BLOCK = 512
 BLOCK_SHINGLES = 500_000
-REST_BITS = 21
+NODE = 8192
+SKETCH_BITS = 4
 _SEEDS = np.random.default_rng(8).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -69,10 +71,10 @@ def shingle_sets(column: pa.Array, n: int):
 
 
 def _signatures(n: int, prefix: int):
-    """Per text with words: its set's size and 128-bit digest, the place in each trie, and a sketch.
+    """Per text with words: its set's size and 128-bit digest, its nodes, and a sketch.
 
-    ``prefixes`` holds a hash of the first ``prefix`` marks in each trie, ``rests`` the marks
-    after them, in the order of the trie. The sketch is one bit of each mark.
+    ``prefixes`` holds a hash of the first ``prefix`` marks of each run. The sketch has
+    ``SKETCH_BITS`` bits of each mark: the first bits of all marks, then the second ones, and so on.
     """
     def run(batches):
         for batch in batches:
@@ -89,40 +91,93 @@ def _signatures(n: int, prefix: int):
                 prefixes = np.full((len(some), TREES), 1, np.uint64) * mix(np.arange(1, TREES + 1, dtype=np.uint64))
                 for d in range(prefix):
                     prefixes = mix(prefixes + marks[:, :, d])
-                rests = np.zeros((len(some), TREES), np.uint64)
-                for d in range(prefix, DEPTH):
-                    rests = (rests << np.uint64(REST_BITS)) | (marks[:, :, d] >> np.uint64(64 - REST_BITS))
-                bits = np.packbits((marks.reshape(len(some), 128) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                flat = marks.reshape(len(some), TREES * DEPTH)
+                bits = np.concatenate([np.packbits((flat >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(SKETCH_BITS)], axis=1)
                 lists = pa.array(np.arange(len(some) + 1) * TREES, pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].take(pa.array(some + at)), pa.array(np.diff(offsets)[some]),
                     pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
                     pa.ListArray.from_arrays(lists, pa.array(prefixes.view(np.int64).ravel())),
-                    pa.ListArray.from_arrays(lists, pa.array(rests.view(np.int64).ravel())),
-                    pa.array(np.ascontiguousarray(bits[:, 0])), pa.array(np.ascontiguousarray(bits[:, 1])),
-                ], names=["id", "size", "set1", "set2", "prefixes", "rests", "sketch1", "sketch2"])
+                    pa.array([row.tobytes() for row in bits], pa.binary()),
+                ], names=["id", "size", "set1", "set2", "prefixes", "sketch"])
                 at += len(offsets) - 1
     return run
 
 
-def _trie_links(texts: DataFrame, levels: int) -> DataFrame:
-    """(a, b): the smallest document of each trie node and the smallest of each branch below it.
+def _apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """In how many marks sketches differ."""
+    differ = (one ^ two).reshape(len(one), SKETCH_BITS, TREES * DEPTH // 64)
+    return np.bitwise_count(np.bitwise_or.reduce(differ, axis=1)).sum(axis=1, dtype=np.int64)
 
-    Nodes begin at the shortest prefix that the recall needs. The nodes are folded from the
-    leaves up, each level combined before it is shuffled.
+
+def _connect(node: np.ndarray, sketch: np.ndarray, limit: float):
+    """Pairs of rows that connect, within each node, all rows whose sketches differ in at most ``limit`` marks.
+
+    ``node`` is sorted. Yields the two ends of the links as arrays.
     """
-    places = texts.select("id", F.explode(F.arrays_zip("prefixes", "rests")).alias("p")).select("id", F.col("p.prefixes").alias("prefix"), F.col("p.rests").alias("rest"))
-    met = places.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
-    branches = checkpointed(places.join(met, "prefix"))
-    links = branches.select("id").limit(0).select(F.col("id").alias("a"), F.col("id").alias("b"))
-    for level in range(levels + 1):
-        # Level 0 groups whole paths; each further level drops the last mark of the path.
-        node = F.shiftright("rest", REST_BITS) if level else F.col("rest")
-        branches = branches.select("prefix", node.alias("rest"), "id")
-        nodes = branches.groupBy("prefix", "rest").agg(F.min("id").alias("head"))
-        links = links.union(branches.join(nodes, ["prefix", "rest"]).where("id != head").select("head", "id"))
-        branches = nodes.select("prefix", "rest", F.col("head").alias("id"))
-    return links.distinct()
+    starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+    ends = np.append(starts[1:], len(node))
+    head = np.repeat(starts, ends - starts)
+    near = _apart(sketch, sketch[head]) <= limit
+    rows = np.flatnonzero(near & (head != np.arange(len(node))))
+    yield head[rows], rows
+    for start in np.unique(head[~near]):
+        end = ends[np.searchsorted(starts, start)]
+        reached = [*np.flatnonzero(near[start + 1: end]) + start + 1]
+        left = np.flatnonzero(~near[start: end]) + start
+        while len(left):
+            if reached:
+                at = reached.pop()
+            else:
+                at, left = left[0], left[1:]
+            close = _apart(sketch[left], sketch[at: at + 1]) <= limit
+            if close.any():
+                yield np.full(close.sum(), at), left[close]
+                reached += [*left[close]]
+                left = left[~close]
+
+
+def _node_links(limit: float):
+    """Links of rows that come sorted by node; a node may go on in the next batch."""
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        ids, keys = rows["id"].to_numpy(), np.stack([rows[c].to_numpy() for c in ("prefix", "low", "high")])
+        node = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        ends = [np.concatenate(side) for side in zip(*_connect(node, sketch, limit))]
+        return pa.RecordBatch.from_arrays([pa.array(ids[side]) for side in ends], names=["a", "b"])
+
+    def run(batches):
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = np.stack([batch[c].to_numpy() for c in ("prefix", "low", "high")])
+            last = int(np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))[-1])
+            if last or (held and any(held[-1][c][-1] != batch[c][0] for c in ("prefix", "low", "high"))):
+                yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield links(pa.Table.from_batches(held))
+    return run
+
+
+def _candidates(texts: DataFrame, limit: float) -> DataFrame:
+    """(a, b): links that connect all texts that share a node and have sketches within ``limit``."""
+    places = texts.select("id", F.explode("prefixes").alias("prefix"))
+    nodes = places.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix", F.ceil(F.col("n") / NODE).cast("int").alias("blocks"))
+    dealt = (
+        places.join(nodes, "prefix")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 OR block != other")
+        .select("id", "prefix", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return (
+        dealt.join(texts.select("id", "sketch"), "id")
+        .repartition("prefix", "low", "high").sortWithinPartitions("prefix", "low", "high", "id")
+        .mapInArrow(_node_links(limit), "a long, b long").distinct()
+    )
 
 
 def _verify(n: int, similarity: float):
@@ -180,26 +235,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     id_, text = F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text")
     docs = docs.select(id_, text).where("id IS NOT NULL")
-    prefix = max(prefix_length(similarity, recall), DEPTH - 62 // REST_BITS - 1)
     seen = checkpointed(docs.mapInArrow(
-        _signatures(n, prefix),
-        "id long, size long, set1 long, set2 long, prefixes array<long>, rests array<long>, sketch1 long, sketch2 long"))
+        _signatures(n, prefix_length(similarity, recall)),
+        "id long, size long, set1 long, set2 long, prefixes array<long>, sketch binary"))
     texts = checkpointed(
         seen.groupBy("set1", "set2")
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
-             *[F.first(c).alias(c) for c in ("prefixes", "rests", "sketch1", "sketch2")]))
-    sketch = texts.select("id", "sketch1", "sketch2")
-    apart = F.bit_count(F.col("sketch1").bitwiseXOR(F.col("other1"))) + F.bit_count(F.col("sketch2").bitwiseXOR(F.col("other2")))
-    # The share of differing bits is (1 - similarity) / 2; five standard deviations are allowed for.
-    share = (1 - similarity) / 2
-    limit = 128 * share + 5 * (128 * share * (1 - share)) ** 0.5
-    links = (
-        _trie_links(texts, DEPTH - prefix)
-        .join(sketch.select(F.col("id").alias("a"), F.col("sketch1").alias("other1"), F.col("sketch2").alias("other2")), "a")
-        .join(sketch.withColumnRenamed("id", "b"), "b")
-        .where(apart <= limit).select("a", "b")
-    )
-    groups = components(links)
+             *[F.first(c).alias(c) for c in ("prefixes", "sketch")]))
+    # Marks differ with probability 1 - similarity, and then agree in the bits of the sketch by
+    # chance; five standard deviations are allowed for.
+    share = (1 - similarity) * (1 - 0.5**SKETCH_BITS)
+    limit = TREES * DEPTH * share + 5 * (TREES * DEPTH * share * (1 - share)) ** 0.5
+    groups = components(checkpointed(_candidates(texts, limit)))
     members = groups.join(texts.select(F.col("id").alias("node"), "copies", "size"), "node")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gavel.llm import neardup
@@ -56,6 +58,44 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert got == plain(rows)
 
 
+def test_copies_that_meet_only_beside_other_texts(spark):
+    # Made-up texts: two near copies, and before them texts that share just those runs of words
+    # by which the copies find each other.
+    r = random.Random(3)
+    base = [f"w{k}" for k in range(110)]
+    copies = [" ".join(base + [f"{c}{k}" for k in range(8)]) for c in "xy"]
+    values = lambda texts: [v for v, _ in (next(neardup.shingle_sets(pa.array([t]), 5)) for t in texts)]
+    least = lambda v: np.array([(v * seed).min() for seed in neardup._SEEDS]).reshape(neardup.TREES, neardup.DEPTH)
+    one, two = map(least, values(copies))
+    runs = [" ".join(copies[0].split()[k: k + 5]) for k in range(114)]
+    hashes = np.concatenate(values(runs))
+    others = []
+    for tree in np.flatnonzero((one[:, :5] == two[:, :5]).all(axis=1)):
+        seeds = neardup._SEEDS[tree * neardup.DEPTH: (tree + 1) * neardup.DEPTH]
+        shared = [runs[(hashes * seed).argmin()] for seed in seeds]
+        while True:
+            text = " ".join(r.sample(shared, len(shared)) + [f"z{r.randrange(10**9)}"])
+            if (least(values([text])[0])[tree] == one[tree]).all():
+                break
+        others.append(text)
+    assert others
+    rows = list(enumerate(others + copies))
+    got = {x["id"]: (x["class_id"], x["n_links"]) for x in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == plain(rows)
+    assert got[len(others)] == (len(others), 1)
+
+
+@pytest.mark.parametrize("node", [neardup.NODE, 3])
+def test_connects_all_close_sketches_of_a_node(spark, monkeypatch, node):
+    monkeypatch.setattr(neardup, "NODE", node)
+    # 0 and 2 are close to 1 only, 3 and 4 to each other; 5 is alone, and 6 is in another node.
+    sketches = [0, (1 << 8) - 1, (1 << 16) - 1, ((1 << 40) - 1) << 20, ((1 << 42) - 1) << 20, (1 << 64) - 1, 0]
+    rows = [(k, [1 if k < 6 else 2, k + 10], s.to_bytes(64, "little")) for k, s in enumerate(sketches)]
+    texts = spark.createDataFrame(rows, "id long, prefixes array<long>, sketch binary")
+    links = neardup._candidates(texts, 10)
+    assert {(x["node"], x["component"]) for x in neardup.components(links).collect()} == {(0, 0), (1, 0), (2, 0), (3, 3), (4, 3)}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
     got = {r["id"]: r["class_id"] for r in near_duplicates(docs).collect()}
