@@ -183,7 +183,8 @@ def _candidates(texts: DataFrame, limit: float) -> DataFrame:
 def _verify(n: int, similarity: float):
     names = ["id", "root", "links"]
 
-    def run(group: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        _, low, high = key
         ids, copies, block = (group[c].to_numpy() for c in ("id", "copies", "block"))
         sets = list(shingle_sets(group["text"], n))
         values = np.concatenate([v for v, _ in sets])
@@ -208,7 +209,8 @@ def _verify(n: int, similarity: float):
             shared += (there * times.astype(np.float32)) @ there.T
         linked = shared * (1 + similarity) >= similarity * (sizes[:, None] + sizes[None, :]) - 1e-6
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():
+        # One of two blocks can be empty; links within a block are counted in its own task.
+        if low != high:
             linked &= block[:, None] != block[None, :]
         root = ids.copy()
         while True:

@@ -96,6 +96,14 @@ def test_connects_all_close_sketches_of_a_node(spark, monkeypatch, node):
     assert {(x["node"], x["component"]) for x in neardup.components(links).collect()} == {(0, 0), (1, 0), (2, 0), (3, 3), (4, 3)}
 
 
+def test_links_are_counted_once_if_a_block_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 1)
+    # Made-up pairs of near copies, each dealt into two blocks; some pairs fall into one.
+    rows = [(2 * k + c, " ".join([f"p{k}w{i}" for i in range(60)] + [f"end{c}"])) for k in range(8) for c in range(2)]
+    got = {x["id"]: (x["class_id"], x["n_links"]) for x in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {d: (d - d % 2, 1) for d in range(16)}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
     got = {r["id"]: r["class_id"] for r in near_duplicates(docs).collect()}
