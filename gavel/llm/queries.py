@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.benchmarks import with_benchmark_matches
 from gavel.llm.bpe import Vocabulary
-from gavel.llm.fluency import train_network
+from gavel.llm.fluency import train_fluency
 from gavel.llm.language import Identifier
 from gavel.llm.licences import LicenceModel
 from gavel.llm.neardup import near_duplicates
@@ -68,8 +68,7 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 def fluency(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document the log-probability of its words given their neighbours, in total and for each word."""
     docs = read(spark, input_dir, "documents").select("doc_id", "text")
-    network = train_network(docs)
-    return docs.select("doc_id", network.likelihood(F.col("text")).alias("s")).select(
+    return train_fluency(docs).likelihoods(docs, into="s").select(
         "doc_id", "s.*", F.when(F.col("s.n_words") > 0, F.col("s.log_likelihood") / F.col("s.n_words")).alias("mean_log_likelihood"))
 
 

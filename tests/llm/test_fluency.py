@@ -6,9 +6,11 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from gavel.llm.fluency import SIDES, SIZE, WORDS, Network, _views, train_network
+from gavel.llm import fluency
+from gavel.llm.fluency import SIDES, SIZE, WORDS, Network, _views, train_fluency, train_network
 
 
 def test_gradient_matches_differences():
@@ -44,3 +46,25 @@ def test_shuffled_texts_are_less_likely(spark, data_dir):
     odd = spark.createDataFrame([(None,), ("",)], "text string")
     assert [tuple(x["s"]) for x in odd.select(network.likelihood(odd.text).alias("s")).collect()] == [(0, 0.0)] * 2
     assert train_network(docs.limit(0)).weights.shape == (SIZE,)
+
+
+@pytest.mark.parametrize("known", [fluency.KNOWN, 50])
+def test_every_word_counts(spark, monkeypatch, known):
+    monkeypatch.setattr(fluency, "KNOWN", known)
+    # Made-up words: 900 that are frequent, 300 found five times each, and some that are never seen.
+    texts = [" ".join(f"f{(k * 7 + i) % 900}" for i in range(300)) for k in range(40)] + [" ".join(f"r{i}" for i in range(300))] * 5
+    model = train_fluency(spark.createDataFrame([(t,) for t in texts], "text string"))
+    counts = {r["word"]: r["n"] for r in model.counts.collect()}
+    frequent = set(model.network.frequent.view(np.int64).tolist())
+    word = lambda t: int(next(fluency._count_words([{"text": fluency.pa.array([t])}]))["word"][0].as_py())
+    rows = [(k, t) for k, t in enumerate(["r1", "r2 r2 r3", "never1", "f1 never2 r4", "", None])]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    got = {r["id"]: tuple(r["likelihood"]) for r in model.likelihoods(docs).collect()}
+    plain = {r["id"]: tuple(r["s"]) for r in docs.select("id", model.network.likelihood(docs.text).alias("s")).collect()}
+    for k, text in rows:
+        extra = 0.0
+        for h in map(word, (text or "").split()):
+            if h not in frequent:
+                bucket = [n for w, n in counts.items() if w % fluency.BUCKETS == h % fluency.BUCKETS and w not in frequent]
+                extra += np.log((counts.get(h, 0) + 0.5) / (sum(bucket) + 0.5 * (len(bucket) + 1)))
+        assert got[k] == (plain[k][0], pytest.approx(plain[k][1] + extra))
