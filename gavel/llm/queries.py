@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every line of a document that names a licence: the family, its probability and the words shared with its notices."""
+    """Every line or paragraph of a document that names or grants a licence: the family, its probability and the share of its template."""
     docs = read(spark, input_dir, "documents").select("doc_id", "text")
     model = LicenceModel.train(docs)
     return docs.select("doc_id", F.explode(model.notices(F.col("text"))).alias("n")).select("doc_id", "n.*")
