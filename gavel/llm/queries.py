@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables.
 
-Each function takes a session and the folder holding ``documents``, ``pages``, ``benchmark``
-and ``labels`` (one ``<name>.parquet`` each) and returns the full result.
+Each function takes a session and the folder holding ``documents``, ``pages``, ``benchmark``,
+``labels`` and ``embeddings`` (one ``<name>.parquet`` each) and returns the full result.
 """
 
 from __future__ import annotations
@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.alignment import Tokenizers, with_support
 from gavel.llm.benchmarks import with_benchmark_matches
 from gavel.llm.bpe import Vocabulary
+from gavel.llm.clusters import cluster_vectors
 from gavel.llm.fluency import train_fluency
 from gavel.llm.language import Identifier
 from gavel.llm.licences import LicenceModel
 from gavel.llm.neardup import near_duplicates
+from gavel.llm.nearest import nearest_vectors
 from gavel.llm.quality import text_counts, train_rules
 from gavel.llm.repeats import remove_repeats
 from gavel.llm.toxicity import train_severity
@@ -117,3 +120,31 @@ def languages(spark: SparkSession, input_dir: str) -> DataFrame:
     identifier = Identifier.train(docs.where(taught()))
     return identifier.identify(docs).select(
         "doc_id", F.coalesce(~taught(), F.lit(False)).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.rejected")
+
+
+def token_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per document how the tokens of two tokenizers align, and how common its links are in the corpus."""
+    tokenizers = Tokenizers(spark)
+    aligned = read(spark, input_dir, "documents").select("doc_id", tokenizers.align(F.col("text")).alias("t")).select("doc_id", "t.*")
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return with_support(aligned.withColumn("groups_sha256", digest).drop("groups"), tokenizers.second_size).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per vector its cluster and squared distance, with the sums of distances and a digest of the centroid."""
+    found = cluster_vectors(read(spark, input_dir, "embeddings"))
+    sums = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    digests = spark.createDataFrame([(k, ",".join(map(str, c))) for k, c in enumerate(found.centroids)], "cluster int, components string")
+    digests = digests.select("cluster", F.sha2(F.col("components").cast("binary"), 256).alias("centroid_sha256"))
+    # One row for each centroid.
+    about = sums.crossJoin(total).join(digests, "cluster")
+    return found.assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def similar_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every twentieth vector by id its 20 nearest by inner product."""
+    found = nearest_vectors(read(spark, input_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
