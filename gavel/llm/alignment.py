@@ -3,8 +3,8 @@
 Both token sequences spell a text's bytes, so each is given by the offsets at which its tokens
 end. Offsets where both end cut the tokens into groups. Most groups hold one token of either
 side: then the two arrays of ends agree at a constant shift of their indexes. ``cut_groups``
-probes along such a stretch with windows that double, jumps to its end, resolves the irregular
-group found there on the spot, and goes on at the shift that this group leaves.
+probes along such a stretch with doubling steps, jumps to its end, resolves the irregular group
+found there on the spot, and goes on at the shift that this group leaves.
 
 No token of either vocabulary reaches over a single blank between two words, so both tokenizers
 and the alignment see each distinct word only once; the results of a text are put together from
@@ -30,44 +30,46 @@ from gavel.llm.words import Texts, range_hashes, slices
 from gavel.session import run_folder
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-SLICE_BYTES = 256 << 10
+SLICE_BYTES = 1 << 20
 KNOWN_WORDS = 200_000
-FIRST_WINDOW = 8
 DOCUMENTS_PER_BLOCK = 1000
 
 
-def cut_groups(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Group of each token of ``a`` by the ascending ends of both; the last ends must be equal.
+def cut_groups(first: list[int], second: list[int]) -> np.ndarray:
+    """Groups of the tokens whose ascending ends are given; the last ends must be equal.
 
-    Returns for each group the number of tokens of ``a`` and of ``b`` up to its end.
+    Returns for each group the number of tokens of either side up to its end.
     """
-    cuts, i, j = [], 0, 0
-    first, second = a.tolist(), b.tolist()
+    begins, sizes, shifts, i, j = [], [], [], 0, 0
     while i < len(first):
-        # Along the diagonal: one token of either side ends at the same offset.
-        window, begin = FIRST_WINDOW, i
-        while i < len(first) and j < len(second):
-            size = min(window, len(first) - i, len(second) - j)
-            differ = a[i: i + size] != b[j: j + size]
-            run = int(differ.argmax()) if differ.any() else size
-            i, j = i + run, j + run
-            if run < size:
-                break
-            window *= 2
+        # Along the diagonal, one token of either side ends at the same offset: double the probe
+        # while it fits, then halve it to find where the stretch ends.
+        begin, window = i, 1
+        while first[i: i + window] == second[j: j + window] and i < len(first):
+            i, j, window = i + window, j + window, 2 * window
+        i, j = min(i, len(first)), j - max(0, i - len(first))
+        while window := window // 2:
+            if i + window <= len(first) and first[i: i + window] == second[j: j + window]:
+                i, j = i + window, j + window
         if i > begin:
-            ends = np.arange(begin + 1, i + 1)
-            cuts.append(np.stack([ends, ends + (j - i)], axis=1))
+            begins.append(begin)
+            sizes.append(i - begin)
+            shifts.append(j - i)
         if i == len(first):
             break
         # An irregular group: follow the side that lags behind until both end together.
-        while first[i] != second[j]:
-            if first[i] < second[j]:
+        while (d := first[i] - second[j]) != 0:
+            if d < 0:
                 i += 1
             else:
                 j += 1
+        begins.append(i)
+        sizes.append(1)
+        shifts.append(j - i)
         i, j = i + 1, j + 1
-        cuts.append(np.array([[i, j]]))
-    return np.concatenate(cuts) if cuts else np.zeros((0, 2), np.int64)
+    size = np.array(sizes, np.int64)
+    ends = np.repeat(np.array(begins, np.int64) - np.cumsum(size) + size, size) + np.arange(1, size.sum() + 1)
+    return np.stack([ends, ends + np.repeat(np.array(shifts, np.int64), size)], axis=1)
 
 
 def byte_vocabulary(content: bytes) -> dict[bytes, int]:
@@ -110,11 +112,16 @@ class Aligner:
         self.first_length = np.zeros(max(tokens.values()) + 1, np.int64)
         self.first_length[list(tokens.values())] = [len(t) for t in tokens]
         self.second_length = np.array([len(t) for t in self.second])
+        # Ids as text, with what can follow them: of the first side a comma or a bar, of the second a comma or a semicolon.
+        self.written = Lists(np.uint8)
+        for count, mark in ((len(self.first_length), ","), (len(self.first_length), "|"), (len(self.second), ","), (len(self.second), ";")):
+            texts = [f"{k}{mark}".encode() for k in range(count)]
+            self.written.add(np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts]))
         self.forget()
 
     def forget(self) -> None:
         self.index: dict[int, int] = {}
-        self.groups: list[bytes] = []
+        self.groups = Lists(np.uint8)
         self.links = Lists(np.int64)
         self.counts = np.zeros((0, 4), np.int64)
         """Of each word: whether it has tokens, those of either side, and groups."""
@@ -136,7 +143,7 @@ class Aligner:
         b_counts = np.array([len(ids) for ids, s in zip(second, same) if s], np.int64)
         b = np.array([k for ids, s in zip(second, same) if s for k in ids], np.int64)
         b_offsets = np.concatenate([[0], np.cumsum(b_counts)])
-        ends = cut_groups(np.cumsum(self.first_length[a]), np.cumsum(self.second_length[b]))
+        ends = cut_groups(np.cumsum(self.first_length[a]).tolist(), np.cumsum(self.second_length[b]).tolist())
 
         # Every word ends with a group.
         group_offsets = np.concatenate([[0], np.searchsorted(ends[:, 0], a_offsets[1:]) + 1]) if len(good) else np.zeros(1, np.int64)
@@ -148,19 +155,24 @@ class Aligner:
         links = a[begins[group, 0] + place // many[group, 1]] * len(self.second) + b[begins[group, 1] + place % many[group, 1]]
         link_offsets = np.concatenate([[0], np.cumsum(pairs)])[group_offsets]
 
-        first, last = [str(k) for k in a.tolist()], [str(k) for k in b.tolist()]
-        written = [f"{','.join(first[i:k])}|{','.join(last[j:m])};" for (i, j), (k, m) in zip(begins.tolist(), ends.tolist())]
-        at = np.flatnonzero(same)
-        counts = np.zeros((len(words), 4), np.int64)
-        counts[at] = np.column_stack([np.ones(len(at), np.int64), np.diff(a_offsets), b_counts, np.diff(group_offsets)])
-        own_links = np.zeros(len(words), np.int64)
-        own_links[at] = np.diff(link_offsets)
-        texts = [b""] * len(words)
-        for k, x, y in zip(at.tolist(), group_offsets.tolist(), group_offsets[1:].tolist()):
-            texts[k] = "".join(written[x:y]).encode()
-        self.groups += texts
-        self.counts = np.concatenate([self.counts, counts])
-        self.links.add(links, own_links)
+        # In writing, the tokens of each group's first side go before those of its second.
+        order = np.zeros(len(a) + len(b), np.int64)
+        last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last[0][ends[:, 0] - 1] = last[1][ends[:, 1] - 1] = 1
+        order[np.arange(len(a)) + np.repeat(begins[:, 1], many[:, 0])] = a + last[0] * len(self.first_length)
+        order[np.arange(len(b)) + np.repeat(ends[:, 0], many[:, 1])] = b + last[1] * len(self.second) + 2 * len(self.first_length)
+        written, text_ends = gather(self.written.values, self.written.offsets, order)
+        text_offsets = np.concatenate([[0], text_ends])[a_offsets + b_offsets]
+
+        def of_all(counts: np.ndarray) -> np.ndarray:
+            out = np.zeros((len(words), *counts.shape[1:]), np.int64)
+            out[same] = counts
+            return out
+
+        counts = np.column_stack([np.ones(len(good), np.int64), np.diff(a_offsets), b_counts, np.diff(group_offsets)])
+        self.counts = np.concatenate([self.counts, of_all(counts)])
+        self.links.add(links, of_all(np.diff(link_offsets)))
+        self.groups.add(written, of_all(np.diff(text_offsets)))
 
     def align(self, texts: Texts) -> pa.StructArray:
         """The alignment of each text after a blank."""
@@ -185,7 +197,7 @@ class Aligner:
         new = np.flatnonzero(rows < 0)
         if len(new):
             text, at = data.tobytes(), example[new]
-            rows[new] = np.arange(len(new)) + len(self.groups)
+            rows[new] = np.arange(len(new)) + len(self.counts)
             self.index.update(zip(hashes[new].tolist(), rows[new].tolist()))
             self.learn([text[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
         rows = rows[which]
@@ -197,7 +209,7 @@ class Aligner:
         spelled = (sums[:, 0] == np.diff(first)) & (lengths > 0)
         sums[~spelled] = 0
         keep = np.repeat(spelled, np.diff(first))
-        links, done = gather(self.links.values, self.links.offsets, rows[keep])
+        links, _ = gather(self.links.values, self.links.offsets, rows[keep])
         counts = (self.links.offsets[1:] - self.links.offsets[:-1])[rows] * keep
         n_links = total(counts)
         doc = np.repeat(np.arange(len(texts)), n_links)
@@ -206,10 +218,14 @@ class Aligner:
         changed = np.flatnonzero(np.concatenate([[True], (links[1:] != links[:-1]) | (doc[1:] != doc[:-1])])) if len(links) else np.zeros(0, np.int64)
         times = np.diff(np.append(changed, len(links)))
         offsets = pa.array(np.searchsorted(doc[changed], np.arange(len(texts) + 1)), pa.int32())
-        known, places = self.groups, rows.tolist()
-        groups = [b"".join([known[r] for r in places[a:b]])[:-1] if s else b"" for a, b, s in zip(first.tolist(), first[1:].tolist(), spelled.tolist())]
+        written, done = gather(self.groups.values, self.groups.offsets, rows[keep])
+        ends = np.concatenate([[0], done])[np.concatenate([[0], np.cumsum(keep)])[first]]
+        # Without the semicolon after a text's last group.
+        written = np.delete(written, ends[1:][spelled] - 1)
+        text_offsets = ends - np.concatenate([[0], np.cumsum(spelled)])
+        groups = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(text_offsets), pa.py_buffer(written)).cast(pa.string())
         return pa.StructArray.from_arrays(
-            [pa.array(sums[:, 1]), pa.array(sums[:, 2]), pa.array(sums[:, 3]), pa.array(n_links), pa.array(groups, pa.binary()).cast(pa.string()),
+            [pa.array(sums[:, 1]), pa.array(sums[:, 2]), pa.array(sums[:, 3]), pa.array(n_links), groups,
              pa.ListArray.from_arrays(offsets, pa.array(links[changed])), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))],
             [name for name, _ in FIELDS])
 

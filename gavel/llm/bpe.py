@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.words import Texts, range_hashes, slices
+from gavel.llm.words import STRETCH_BYTES, Texts, range_hashes, stretches
 
 # How the byte-level vocabularies split a text, published as this pattern:
 # 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
@@ -174,10 +174,30 @@ def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[n
 class Encoder:
     """Encodes slices of texts, remembering the ids of the pieces met so far; starts anew when full."""
 
-    def __init__(self, merges: Merges):
-        self.merges = merges
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merges = Merges(ranks)
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
         self.forget()
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join([b"".join(map(self.tokens.__getitem__, ids[a: a + STRETCH_BYTES].tolist())) for a in range(0, len(ids), STRETCH_BYTES)])
+
+    def encode_column(self, column: pa.Array, decode: bool = False) -> tuple[pa.ListArray, pa.Array]:
+        """Ids of each text, and if asked for the bytes that these decode to."""
+        counts, values = np.zeros(len(column) + 1, np.int64), [np.zeros(0, np.int32)]
+        decoded: list[list[bytes]] = [[] for _ in range(len(column) if decode else 0)]
+        for rows, part in stretches(column):
+            tokens, ends = self.encode(part)
+            counts[rows + 1] += np.diff(ends)
+            values.append(tokens)
+            if decode:
+                for row, a, b in zip(rows.tolist(), ends.tolist(), ends[1:].tolist()):
+                    decoded[row].append(self.decode(tokens[a:b]))
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(np.concatenate(values)))
+        return ids, pa.array([b"".join(parts) for parts in decoded], pa.binary())
+
     def forget(self) -> None:
         self.index: dict[int, int] = {}
         self.ids, self.offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -212,7 +232,7 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=2)
 def _encoder(lines: bytes) -> Encoder:
     """One encoder for each worker process, which keeps what it knows from task to task."""
-    return Encoder(Merges(read_ranks(lines)))
+    return Encoder(read_ranks(lines))
 
 
 class Vocabulary:
@@ -232,31 +252,31 @@ class Vocabulary:
 
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(lines.value)
             for batch in batches:
-                offsets, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-                for part in slices(batch):
-                    tokens, ends = encoder.encode(part)
-                    offsets.append(ends[1:] + offsets[-1][-1])
-                    values.append(tokens)
-                yield pa.ListArray.from_arrays(pa.array(np.concatenate(offsets), pa.int32()), pa.array(np.concatenate(values)))
+                yield _encoder(lines.value).encode_column(batch)[0]
 
         return ids(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the token ids ``ids`` of each whole text and the bytes ``decoded`` that they stand for."""
+        lines = self._lines
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield pa.StructArray.from_arrays(_encoder(lines.value).encode_column(batch, decode=True), ["ids", "decoded"])
+
+        return both(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of token ids stands for; NULL arrays give NULL."""
         lines = self._lines
 
         @F.arrow_udf("binary")
         def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = {rank: token for token, rank in read_ranks(lines.value).items()}
-            table = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
-            starts = np.concatenate([[0], np.cumsum([len(t) for t in table])])
-            flat = np.frombuffer(b"".join(table), np.uint8)
+            encoder = _encoder(lines.value)
             for batch in batches:
-                values, rows, out = batch.values.to_numpy(), batch.offsets.to_numpy(), []
-                for a, b, missing in zip(rows.tolist(), rows[1:].tolist(), batch.is_null().to_pylist()):
-                    out.append(None if missing else gather(flat, starts, values[a:b])[0].tobytes())
-                yield pa.array(out, pa.binary())
+                values, rows = batch.values.to_numpy(), batch.offsets.to_numpy().tolist()
+                yield pa.array([None if missing else encoder.decode(values[a:b]) for a, b, missing in zip(rows, rows[1:], batch.is_null().to_pylist())], pa.binary())
 
         return joined(ids)

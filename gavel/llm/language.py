@@ -11,6 +11,7 @@ texts that the models have not seen.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
@@ -19,26 +20,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.words import slices
+from gavel.llm.words import stretches
 
 ORDER = 4
 DISCOUNT = 0.75
 # Characters a text can be written in, for the share of those never seen.
 ALPHABET = 1 << 12
 TEXTS_PER_LANGUAGE = 1000
+# Languages with fewer texts learn from all of them and are not calibrated.
+FEW_TEXTS = 25
 
-_IS_LETTER = np.fromiter((chr(c).isalpha() for c in range(1 << 16)), bool, 1 << 16)
+
+@lru_cache(maxsize=1)
+def _is_letter() -> np.ndarray:
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def _characters(column: pa.Array):
-    """Per slice: packed 4-grams ending at each character, the offsets of texts, and letters in each.
+    """Per slice: packed 4-grams ending at each character, the rows and offsets of texts, and letters in each.
 
     Characters are in lower case; whatever is no letter counts as a blank. Each takes 16 bits.
+    A long text comes in several pieces, each read as if it followed blanks.
     """
-    for part in slices(pc.utf8_lower(column)):
+    for rows, part in stretches(pc.utf8_lower(column)):
         points = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), np.uint32)
         offsets = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])[part.offsets]
-        letter = _IS_LETTER[points & 0xFFFF] | (points > 0xFFFF)
+        letter = _is_letter()[points]
         points = np.where(letter, points & 0xFFFF, 0x20).astype(np.uint64)
         grams = points.copy()
         for back in range(1, ORDER):
@@ -48,14 +55,14 @@ def _characters(column: pa.Array):
                 at = offsets[:-1] + k
                 before[at[at < len(points)]] = 0x20
             grams |= before << np.uint64(16 * back)
-        yield grams, offsets, np.diff(np.concatenate([[0], np.cumsum(letter)])[offsets])
+        yield grams, rows, offsets, np.diff(np.concatenate([[0], np.cumsum(letter)])[offsets])
 
 
 def _count_grams(batches):
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for grams, _, _ in _characters(texts):
+            for grams, *_ in _characters(texts):
                 keys, counts = np.unique(grams, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
@@ -126,16 +133,15 @@ class Models:
         @F.arrow_udf("struct<letters: bigint, length: bigint, entropy: array<double>>")
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                letters, lengths, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, languages))]
-                for grams, offsets, known in _characters(batch):
+                letters, lengths, values = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), np.zeros((len(batch), languages))
+                for grams, rows, offsets, known in _characters(batch):
                     sums = np.concatenate([np.zeros((1, languages)), np.cumsum(self.score(grams), axis=0, dtype=np.float64)])
-                    length = np.diff(offsets)
-                    letters.append(known)
-                    lengths.append(length)
-                    values.append((sums[offsets[:-1]] - sums[offsets[1:]]) / np.maximum(length, 1)[:, None])
-                flat = np.concatenate(values)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1) * languages, pa.int32()), pa.array(flat.ravel()))
-                yield pa.StructArray.from_arrays([pa.array(np.concatenate(letters)), pa.array(np.concatenate(lengths)), lists], ["letters", "length", "entropy"])
+                    letters[rows] += known
+                    lengths[rows] += np.diff(offsets)
+                    values[rows] += sums[offsets[:-1]] - sums[offsets[1:]]
+                values /= np.maximum(lengths, 1)[:, None]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * languages, pa.int32()), pa.array(values.ravel()))
+                yield pa.StructArray.from_arrays([pa.array(letters), pa.array(lengths), lists], ["letters", "length", "entropy"])
 
         return scored(text)
 
@@ -160,7 +166,8 @@ class Identifier:
               texts_per_language: int = TEXTS_PER_LANGUAGE) -> "Identifier":
         """Learn from about ``texts_per_language`` texts of each language, and calibrate on a quarter as many others.
 
-        Which texts are taken depends on a hash of the text alone. Rows without a text or
+        Which texts are taken depends on a hash of the text alone. A language with few texts learns
+        from all of them, and no text is rejected as unusual for it. Rows without a text or
         language teach nothing; with no labelled rows at all, every text is undetermined.
         """
         rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
@@ -169,8 +176,9 @@ class Identifier:
             return cls(Models([]), 1.0, {})
         draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
         share = _share(counts, texts_per_language * 5 // 4)
+        set_aside = (draw % 5 == 0) & ~F.col("lang").isin([x for x, n in counts.items() if n < FEW_TEXTS])
         grams = (
-            rows.where((draw < share) & (draw % 5 != 0)).mapInArrow(_count_grams, "lang string, gram long, n long")
+            rows.where((draw < share) & ~set_aside).mapInArrow(_count_grams, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
         )
         tables = {}
@@ -183,13 +191,15 @@ class Identifier:
         if not tables:
             return cls(Models([]), 1.0, {})
         models = Models.fit(list(tables), tables)
-        kept = rows.where((draw < share) & (draw % 5 == 0)).select("lang", models.entropies(F.col("text")).alias("s")).select("lang", "s.*").where("letters > 0").collect()
+        kept = rows.where((draw < share) & set_aside).select("lang", models.entropies(F.col("text")).alias("s")).select("lang", "s.*").where("letters > 0").collect()
         names = {x: k for k, x in enumerate(models.languages)}
         kept = [r for r in kept if r["lang"] in names]
-        usual = {}
-        for language, k in names.items():
-            own = np.array([r["entropy"][k] for r in kept if r["lang"] == language] or [np.log(ALPHABET) / 2])
-            usual[language] = float(own.mean()), float(own.std())
+        own = {x: np.array([r["entropy"][k] for r in kept if r["lang"] == x]) for x, k in names.items()}
+        own = {x: values for x, values in own.items() if len(values)}
+        means = {x: float(values.mean()) for x, values in own.items()}
+        pooled = float(np.concatenate([values - means[x] for x, values in own.items()]).std()) if own else 0.0
+        # Without texts to calibrate on, nothing is out of the ordinary.
+        usual = {x: (means[x], max(pooled, float(own[x].std()))) if x in own else (float(np.log(ALPHABET)), 1.0) for x in names}
         return cls(models, cls._sharpness(kept, names), usual)
 
     @staticmethod

@@ -25,11 +25,14 @@ from gavel.llm.repeats import remove_repeats
 from gavel.llm.toxicity import train_severity
 from gavel.llm.urls import judge_urls
 
+BATCH_ROWS = 1000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def read(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """An input table. Its rows go to Python workers in small batches, as texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -48,9 +51,8 @@ def benchmark_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document the number of its tokens, and digests of the token ids and of the decoded text."""
-    tokens = vocabulary(spark)
-    coded = read(spark, input_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
-    return coded.withColumn("decoded", tokens.decode(F.col("ids"))).select(
+    coded = read(spark, input_dir, "documents").select("doc_id", vocabulary(spark).round_trip(F.col("text")).alias("t"))
+    return coded.select("doc_id", "t.*").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -233,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_, text = F.col(f"`{id_col}`").cast("bigint"), F.col(f"`{text_col}`")
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = 1 + size // shard_bytes
-    dealt = docs.select(F.pmod(F.xxhash64(id_), F.lit(shards)).cast("int").alias("shard"), id_.alias("id"), row.alias("row"), text.alias("text"))
+    dealt = docs.select(F.pmod(F.xxhash64(id_, text), F.lit(shards)).cast("int").alias("shard"), id_.alias("id"), row.alias("row"), text.alias("text"))
     recurring = (
         dealt.select("shard", "text").mapInArrow(_characteristic(window), "phrase long, shard int")
         .groupBy("phrase").agg(F.count(F.lit(1)).alias("n"), F.collect_set("shard").alias("shards"))

@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+STRETCH_BYTES = 256 << 10
 MANY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_IS_ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15 | 1
 _UNBASE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -86,6 +88,29 @@ def slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -
         at = end
 
 
+def stretches(column: pa.Array | pa.ChunkedArray, size: int = STRETCH_BYTES) -> Iterator[tuple[np.ndarray, Texts]]:
+    """The column in slices of about ``size`` bytes, in which a longer text comes in several pieces.
+
+    Yields the row of each piece with the pieces. A text is only cut before a single blank
+    between two ASCII letters; one without such a place stays whole.
+    """
+    for part in slices(column, size):
+        data, at = part.data, 0
+        if len(data) <= 2 * size:
+            yield part.first_row + np.arange(len(part)), part
+            continue
+        while at < len(data):
+            end, found = at + size, np.zeros(0, np.int64)
+            while end < len(data) and not len(found):
+                near = data[end - 1: end + size + 1]
+                letter = _IS_ASCII_LETTER[near]
+                found = np.flatnonzero(letter[:-2] & (near[1:-1] == 0x20) & letter[2:])
+                end += int(found[0]) if len(found) else size
+            end = min(end, len(data))
+            yield np.array([part.first_row]), Texts(part.first_row, data[at:end], np.array([0, end - at]))
+            at = end
+
+
 @dataclass
 class Words:
     """Words of a slice in reading order: byte range, text number, and hash."""

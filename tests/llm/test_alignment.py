@@ -21,7 +21,7 @@ def test_groups_end_where_both_sides_do():
         a, b = (np.append(np.flatnonzero(random.uniform(size=size) > share), size) for _ in "ab")
         both = np.intersect1d(a, b)
         expected = np.stack([np.searchsorted(a, both) + 1, np.searchsorted(b, both) + 1], axis=1)
-        assert (cut_groups(a, b) == expected).all()
+        assert (cut_groups(a.tolist(), b.tolist()) == expected).all()
 
 
 def plain(texts):

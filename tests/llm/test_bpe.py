@@ -27,7 +27,7 @@ def made_up_texts():
     letters = "abcdefgh  \n\té日本ñ1234'!?🙂st"
     quotes = ["'", "''", "s", "re", "ll", "v", "e", " ", "  ", "\n", "!", "1", "'S", "d", "²", "\u2028"]
     return ["", "a" * 5000, "".join(chr(c) + "a" for c in range(1, 0x3100)),
-            *["".join(r.choice(quotes) for _ in range(r.randrange(30))) for _ in range(2000)], "ab" * 9000 + " x", "the cat's  mat\n\n ", "\x00\x1f  　x", "<|endoftext|>",
+            *["".join(r.choice(quotes) for _ in range(r.randrange(30))) for _ in range(2000)], "ab" * 9000 + " x", "The cat's hat  is\n1 of 2 é hats. " * 30_000, "the cat's  mat\n\n ", "\x00\x1f  　x", "<|endoftext|>",
             *["".join(r.choice(letters) for _ in range(r.randrange(200))) for _ in range(300)]]
 
 
@@ -37,13 +37,14 @@ def test_same_ids_as_the_library(spark, rank_file):
     texts = made_up_texts()
     vocabulary = Vocabulary(spark, rank_file)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(len(texts), None)], "id long, text string")
-    coded = docs.withColumn("ids", vocabulary.encode(docs.text))
+    coded = docs.withColumn("ids", vocabulary.encode(docs.text)).withColumn("both", vocabulary.round_trip(docs.text))
     rows = coded.withColumn("back", vocabulary.decode(coded.ids)).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         text = row["text"] or ""
         assert row["ids"] == library.encode_ordinary(text)
         assert bytes(row["back"]) == text.encode()
+        assert row["both"]["ids"] == row["ids"] and row["both"]["decoded"] == row["back"]
     assert docs.limit(0).select(vocabulary.encode(docs.text)).count() == 0
 
 
