@@ -19,16 +19,32 @@ from gavel.llm.repeats import remove_repeats
 from gavel.session import run_folder
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``row`` next to their text, so that no column of theirs can clash with a new one."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled ones teach; others, and texts without letters, go."""
     identifier = Identifier.train(docs.where(taught()))
-    return identifier.identify(docs, into="_language").where("NOT _language.rejected").select(*docs.columns)
+    return identifier.identify(beside_text(docs)).where("NOT language.rejected").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("id != class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so of rows that repeat an id, or have none, only
+    near duplicates go. Documents without an id come last.
+    """
+    folder = run_folder(spark, "numbered")
+    beside_text(docs).select(F.monotonically_increasing_id().alias("number"), "row").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    classes = near_duplicates(rows.select("number", "row.text"), "number").where("n_links > 0")
+    ids = spark.read.parquet(folder).select(F.col("number").alias("id"), F.struct(F.isnull("row.doc_id"), "row.doc_id", "number").alias("place"))
+    grouped = classes.join(ids, "id").select("id", "class_id", "place")
+    first = grouped.groupBy("class_id").agg(F.min("place").getField("number").alias("first"))
+    copies = grouped.join(first, "class_id").where("id != first").select(F.col("id").alias("number"))
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
@@ -39,8 +55,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, input_dir: str) -> Dat
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    found = with_benchmark_matches(docs, read(spark, input_dir, "benchmark"), into="_matches")
-    return found.where(F.size("_matches") == 0).select(*docs.columns)
+    found = with_benchmark_matches(beside_text(docs), read(spark, input_dir, "benchmark"))
+    return found.where(F.size("benchmark_matches") == 0).select("row.*")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
