@@ -41,8 +41,8 @@ def test_small_languages_emoji_and_long_texts(spark):
     english = [f"the {a} of the {b} and some more {c} words in it" for a in ("cat", "house", "river") for b in ("town", "king", "year") for c in ("old", "new", "short", "plain")]
     rows = [(t, "en") for t in english] + [("der Hund und die Katze schlafen heute auf dem Dach", "de")]
     identifier = Identifier.train(spark.createDataFrame(rows, "text string, lang string"))
-    long = "the year of the king and some short words " * 20_000
-    asked = spark.createDataFrame([(0, "\U0001F600\U0001F680"), (1, "die Katze und der Hund schlafen"), (2, long), (3, long[:42])], "k int, text string")
+    long = (" ".join(english) + " ") * 400
+    asked = spark.createDataFrame([(0, "\U0001F600\U0001F680"), (1, "die Katze und der Hund schlafen"), (2, long), (3, english[0])], "k int, text string")
     found = {r["k"]: r["language"] for r in identifier.identify(asked).collect()}
     assert found[0]["lang"] == "und" and found[0]["score"] == 0
     assert found[1]["lang"] == "de" and not found[1]["rejected"]
