@@ -29,6 +29,8 @@ ALPHABET = 1 << 12
 TEXTS_PER_LANGUAGE = 1000
 # Languages with fewer texts learn from all of them and are not calibrated.
 FEW_TEXTS = 25
+# Texts on other subjects differ by some share of the usual cross-entropy, however alike the calibrated ones are.
+LEAST_SPREAD = 0.03
 
 
 @lru_cache(maxsize=1)
@@ -199,7 +201,7 @@ class Identifier:
         means = {x: float(values.mean()) for x, values in own.items()}
         pooled = float(np.concatenate([values - means[x] for x, values in own.items()]).std()) if own else 0.0
         # Without texts to calibrate on, nothing is out of the ordinary.
-        usual = {x: (means[x], max(pooled, float(own[x].std()))) if x in own else (float(np.log(ALPHABET)), 1.0) for x in names}
+        usual = {x: (means[x], max(pooled, float(own[x].std()), LEAST_SPREAD * means[x])) if x in own else (float(np.log(ALPHABET)), 1.0) for x in names}
         return cls(models, cls._sharpness(kept, names), usual)
 
     @staticmethod
