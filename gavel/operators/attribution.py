@@ -19,6 +19,8 @@ ATTRIBUTED_COLUMNS = [
     "match_type", "attributed_source",
 ]
 
+LEDGER_BID_COLUMNS = ["house_id", "ledger_bid_id", "lot_id", "user_id", "amount", "bid_ts"]
+
 
 def source_votes(matched: DataFrame, settings: Settings = DEFAULT,
                  user_keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -74,8 +76,10 @@ def first_touch(bids: DataFrame, settings: Settings = DEFAULT,
 
     First is by time (NULL first), then house, amount and source. One window
     over (lot, user); the frame is the whole partition, so no running state.
+    Rows without a user keep their source and are spread over the tasks.
     """
-    w = Window.partitionBy(*keys)
+    spread = F.when(F.col("user_id").isNull(), F.pmod(F.xxhash64("house_id", "amount", "ts", "session_id"), F.lit(4096)))
+    w = Window.partitionBy(*keys, spread)
     first_source = F.min(F.struct("ts", "house_id", "amount", "source")).over(w).getField("source")
     attributed = (
         F.when(F.col("user_id").isNull(), F.col("source"))
@@ -86,7 +90,7 @@ def first_touch(bids: DataFrame, settings: Settings = DEFAULT,
 
 
 def fx_lookup(fx_rates: DataFrame) -> DataFrame:
-    """The FX table as a size-checked broadcast side (one row per currency)."""
+    """The FX table, one row per currency."""
     return fx_rates.select("currency", F.col("eur_rate"))
 
 
@@ -124,3 +128,24 @@ def attributed_bids(matched: DataFrame, catalog: DataFrame, fx_rates: DataFrame,
         "left",
     )
     return joined.withColumn("category_name", F.col("_c_category")).select(*ATTRIBUTED_COLUMNS)
+
+
+def ledger_attribution(ledger: DataFrame, cascade: DataFrame, votes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """A source for every ledger bid, tracked or not, and the first-touch source.
+
+    The source is that of the tracked bid matched to the ledger bid, else the one inferred for the
+    user from their other bids, else unknown; ``source_method`` says which. A user's first bid on a
+    lot is the earliest, then the lowest amount and ledger id.
+    """
+    # Each ledger bid is matched once; the aggregate keeps one row should it ever repeat.
+    tracked = cascade.where("ledger_bid_id IS NOT NULL AND source IS NOT NULL").groupBy(
+        "house_id", F.col("ledger_bid_id").alias("_bid")).agg(F.min("source").alias("_tracked"))
+    inferred = votes.select(F.col("user_id").alias("_user"), "inferred_source")
+    bids = ledger.select("house_id", "ledger_bid_id", "lot_id", "user_id", "amount", "bid_ts",
+                         decimal_text(F.col("ledger_bid_id")).alias("_bid"), decimal_text(F.col("user_id")).alias("_user"))
+    sourced = bids.join(tracked, ["house_id", "_bid"], "left").join(inferred, "_user", "left").select(
+        *LEDGER_BID_COLUMNS, F.coalesce("_tracked", "inferred_source", F.lit(settings.unknown_source)).alias("source"),
+        F.when(F.col("_tracked").isNotNull(), "tracked").when(F.col("inferred_source").isNotNull(), "inferred").otherwise("none").alias("source_method"))
+    first = F.min(F.struct("bid_ts", "amount", "ledger_bid_id", "source")).over(Window.partitionBy("house_id", "lot_id", "user_id"))
+    focal = F.lit(settings.focal_source)
+    return sourced.withColumn("attributed_source", F.when(first.getField("source") == focal, focal).otherwise(F.col("source")))

@@ -1,7 +1,7 @@
 """Row-level comparison of a Spark result with a DuckDB result.
 
 Values are normalised to plain Python forms (timestamps to UTC, decimals to
-``Decimal``, floats rounded to 9 places) and rows compared as multisets.
+``Decimal``, floats rounded to 9 places or 12 digits) and rows compared as multisets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        # Sums of doubles depend on their order beyond twelve digits.
+        return None if math.isnan(v) else round(v, 9) if abs(v) < 1000 else float(f"{v:.12g}")
     if isinstance(v, Decimal):
         return v.normalize() if v == v else None
     if isinstance(v, dt.datetime):

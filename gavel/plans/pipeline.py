@@ -72,6 +72,12 @@ class Pipeline:
         "lot_bids": "Lots expanded to their clean tracked bids.",
         "attributed_bids": "Tracked and placeholder bids with ledger match and attributed source.",
         "settled_bids": "Bids of sold lots with one winner per lot, commissions and EUR values.",
+        "ledger_sources": "Every ledger bid with a traffic source, and how it is known.",
+        "monthly_clicks": "Referral clicks per house and month.",
+        "registrations": "Completed registrations with their traffic source.",
+        "bids_by_tier": "Attributed bids with the price tier of their lot.",
+        "settled_by_tier": "Settled bids with the price tier of their lot.",
+        "funnel_long": "Conversion funnel with one row per house, source and metric.",
         "lot_price_tiers": "Lot price tier by the 50th and 80th percentile of lot prices.",
         "lot_uplift": "Price uplift credited to focal-source bidders per sold lot.",
         "funnel_wide": "Conversion funnel per house and source, with Total rows.",
@@ -188,6 +194,12 @@ class Pipeline:
         df = winners.settled_bids(self.attributed_bids, self.raw.fx_rates, self.settings)
         return self._publish(df, "settled_bids", LOT)
 
+    @cached_property
+    def ledger_sources(self) -> DataFrame:
+        votes = attribution.source_votes(self.matched, self.settings)
+        df = attribution.ledger_attribution(self.ledger, self.cascade, votes, self.settings)
+        return self._publish(df, "ledger_sources", LOT)
+
     # -- tiers and uplift ------------------------------------------------------
     @cached_property
     def lot_prices(self) -> DataFrame:

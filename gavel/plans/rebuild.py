@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from gavel.operators import ingest
 from gavel.plans.pipeline import Pipeline
 from gavel.session import prepare, run_folder
 from gavel.settings import DEFAULT, Settings, utc
-from gavel.sources.sinks import PartedTable
+from gavel.sources.sinks import PartedTable, file_layout
 from gavel.sources.tables import RawTables
 
 LOT = ["house_id", "lot_id"]
@@ -41,6 +42,48 @@ def full_rebuild(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return spark.createDataFrame(rows, "table string, path string, rows long")
 
 
+# Reports and the published tables that hold their rows.
+PUBLISHED_REPORTS = {
+    "lot_results_extract": "lots", "ledger_bids_extract": "ledger_bids", "catalog_extract": "catalog",
+    "catalog_archive": "catalog_archive", "catalog_live": "catalog_live", "monthly_clicks": "monthly_clicks",
+    "registrations_extract": "registrations", "tracked_bids_extract": "tracked_bids", "clean_tracked_bids": "clean_bids",
+    "lot_bids": "lot_bids", "attributed_bids": "attributed_bids", "settled_bids": "settled_bids",
+    "lot_price_tiers": "lot_price_tiers", "bids_by_tier": "bids_by_tier", "settled_by_tier": "settled_by_tier",
+    "lot_uplift": "lot_uplift", "funnel_wide": "funnel_wide", "funnel_long": "funnel_long",
+    "funnel_report": "funnel_report", "monthly_fees": "monthly_fees",
+}
+# The tables people look rows up in, and the columns they do so by.
+LOOKUPS = {
+    "catalog_extract": ("lot_ref", "category_id"), "clean_tracked_bids": ("lot_id", "house_id"), "lot_bids": ("lot_id", "house_id"),
+    "attributed_bids": ("lot_id", "house_id"), "settled_bids": ("lot_id", "house_id"), "lot_uplift": ("lot_id",),
+    "bids_by_tier": ("price_tier", "attributed_source"), "settled_by_tier": ("price_tier", "attributed_source"),
+}
+
+
+def published_tables(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Rebuild all tables, then list what a reader finds under each published name."""
+    Pipeline.open(spark, input_dir, settings).build_all()
+    found = []
+    for report, table in PUBLISHED_REPORTS.items():
+        known = spark.catalog.getTable(f"gavel_{table}")
+        found.append((report, known.description, spark.table(known.name).count()))
+    return spark.createDataFrame(found, "table_name string, description string, row_count bigint")
+
+
+def clustered_tables(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Publish the large tables once more, clustered for lookups, and report the layout of their files."""
+    p = Pipeline.open(spark, input_dir, settings)
+    built = {"catalog_extract": p.catalog, "clean_tracked_bids": p.clean_bids, "lot_bids": p.lot_bids,
+             "attributed_bids": p.attributed_bids, "settled_bids": p.settled_bids, "lot_uplift": p.lot_uplift,
+             "bids_by_tier": p.bids_by_tier, "settled_by_tier": p.settled_by_tier}
+    layouts = []
+    for report, columns in LOOKUPS.items():
+        about = f"{p.DESCRIPTIONS[PUBLISHED_REPORTS[report]]} Clustered by {', '.join(columns)}."
+        table = p.warehouse.publish_clustered(built[report], f"{PUBLISHED_REPORTS[report]}_lookup", columns, about)
+        layouts.append(file_layout(table, columns[0]).select(F.lit(report).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, layouts)
+
+
 def house_ids(raw: RawTables) -> list[int]:
     return [r["house_id"] for r in raw.houses.select("house_id").distinct().orderBy("house_id").toLocalIterator()]
 

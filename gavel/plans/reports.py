@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import audits, ingest, matching, tiers, tracking, uplift
+from gavel.operators import audits, exposure, ingest, journeys, matching, tiers, tracking, uplift
 from gavel.plans.pipeline import Pipeline
 from gavel.settings import DEFAULT, Settings
 
@@ -131,6 +131,15 @@ def first_touch_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def ledger_bid_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    return _p(spark, input_dir).ledger_sources
+
+
+def attribution_model_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return journeys.compare_models(p.settled_bids, p.cascade, p.lots, p.settings)
+
+
 def eur_conversion(spark: SparkSession, input_dir: str) -> DataFrame:
     p = _p(spark, input_dir)
     return audits.eur_conversion(p.raw.lot_wins, p.raw.houses, p.raw.fx_rates)
@@ -381,6 +390,31 @@ def late_events_by_watermark(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.late_by_watermark(_p(spark, input_dir).raw.tracking_events)
 
 
+def listing_lot_links(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return exposure.link_listings(p.catalog, p.raw.inventory, p.raw.tracking_events, p.house_map)
+
+
+def lot_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    conversion = audits.eur_conversion(p.raw.lot_wins, p.raw.houses, p.raw.fx_rates)
+    return exposure.lot_exposure(p.lots, p.catalog, p.raw.click_events, p.raw.tracking_events, p.ledger, conversion, p.house_map)
+
+
+def tracking_outages(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return exposure.tracking_outages(p.raw.tracking_events, p.ledger, p.raw.houses, p.house_map, p.settings)
+
+
+def bidder_cohort_value(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return journeys.cohort_value(p.attributed_bids, p.settled_bids, p.settings)
+
+
+def price_without_source(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return journeys.price_without_source(p.ledger_sources, p.lots, p.raw.houses, p.raw.fx_rates)
+
 
 # -- graph and model -----------------------------------------------------------------
 def session_user_components(spark: SparkSession, input_dir: str) -> DataFrame:

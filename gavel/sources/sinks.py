@@ -104,6 +104,20 @@ class Warehouse:
         switch_view(self.spark, f"gavel_{name}", relation, self.path(name), description or "")
         return written
 
+    def publish_clustered(self, df: DataFrame, name: str, cluster_by: Sequence[str], description: str = "",
+                          files: int = 8, rows_per_file: int = 1_000_000) -> DataFrame:
+        """Write ``df`` in files that each hold a range of the cluster columns, and return it read back.
+
+        A lookup by these columns then opens few files: the others' least and greatest values rule
+        them out. There are at least ``files`` files, as far as there are values to divide.
+        """
+        count = max(files, -(-df.count() // rows_per_file))
+        out = df.repartitionByRange(count, *cluster_by).sortWithinPartitions(*cluster_by)
+        out.write.mode("overwrite" if name in self._written else "errorifexists").parquet(self.path(name))
+        self._written.add(name)
+        switch_view(self.spark, f"gavel_{name}", f"parquet.`{self.path(name)}`", self.path(name), description)
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -112,6 +126,22 @@ class Warehouse:
         return sorted(self._written)
 
 
+def file_layout(table: DataFrame, column: str) -> DataFrame:
+    """How well the files of a Parquet table are clustered by ``column``, as one row.
+
+    ``file_hits`` adds up, over all values of the column, the files whose least to greatest value
+    spans it: those that a lookup must open. NULL counts as the least value.
+    """
+    value = F.struct(F.col(column).isNotNull().alias("known"), F.col(column).alias("value"))
+    rows = table.select(F.col("_metadata.file_path").alias("file"), value.alias("v"))
+    # One row for each file.
+    spans = rows.groupBy("file").agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count(F.lit(1)).alias("rows"))
+    keys = rows.select("v").distinct()
+    hits = keys.join(F.broadcast(spans), (F.col("v") >= F.col("low")) & (F.col("v") <= F.col("high"))).agg(F.count(F.lit(1)).alias("file_hits"))
+    return spans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("files")).crossJoin(
+        keys.agg(F.count(F.lit(1)).alias("key_count"))).crossJoin(hits).select("row_count", "key_count", "files", "file_hits")
+
+
 class PartedTable:
     """A table assembled from independently committed parts.
 
