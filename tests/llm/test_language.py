@@ -46,4 +46,8 @@ def test_small_languages_emoji_and_long_texts(spark):
     found = {r["k"]: r["language"] for r in identifier.identify(asked).collect()}
     assert found[0]["lang"] == "und" and found[0]["score"] == 0
     assert found[1]["lang"] == "de" and not found[1]["rejected"]
-    assert [(found[k]["lang"], found[k]["rejected"]) for k in (2, 3)] == [("en", False)] * 2
+    assert found[3]["lang"] == "en" and not found[3]["rejected"]
+    # The long text comes in several pieces, which count together like those of a shorter one.
+    scores = asked.where("k = 2").select(identifier.models.entropies(F.col("text")).alias("long"), identifier.models.entropies(F.expr("left(text, 100000)")).alias("part")).first()
+    assert scores["long"]["length"] == len(long) and found[2]["lang"] == "en"
+    assert np.allclose(scores["long"]["entropy"], scores["part"]["entropy"], rtol=0.01)
