@@ -90,7 +90,12 @@ class Items:
         beside = np.zeros(len(count), bool)
         beside[:-1] = (keys[:2, 1:] == keys[:2, :-1]).all(axis=0) & (keys[2, 1:] == keys[2, :-1] + 1)
         total = count + np.where(beside, np.append(count[1:], 0), 0)
-        return keys[:, total >= self.bound[keys[1]]].T
+        bound = self.bound[keys[1]]
+        # Edits near an end of the item can leave the strip below without a shared q-gram.
+        below = np.ones(len(count), bool)
+        below[1:] = ~beside[:-1]
+        lower = keys[:, below & (count >= bound)] - np.array([[0], [0], [1]])
+        return np.concatenate([keys[:, total >= bound], lower], axis=1).T
 
     def align(self, text: np.ndarray, item: int, strip: int) -> tuple[int, int, int] | None:
         """(edits, start, end) of the best occurrence within a band, or None beyond the item's edits."""
@@ -161,7 +166,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str
     """``docs`` with the column ``into``: which benchmark items each text contains, where, and with how many edits.
 
     ``start`` and ``end`` are character positions in the text. An item is found if it occurs
-    whole, with at most ``edit_rate`` times its length in edits. The benchmark is read in
+    whole, with at most ``edit_rate`` times its length in edits, counted in letters and digits; items
+    of fewer than 40 may have one edit less, as no more leave a shared run of eight. The benchmark is read in
     blocks of bounded size, each sent to the executors and held against all documents.
 
     NULL and empty texts contain nothing. Items that are NULL or have fewer than eight letters

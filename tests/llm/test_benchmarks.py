@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from gavel.llm.benchmarks import with_benchmark_matches
+import numpy as np
+import pyarrow as pa
+
+from gavel.llm.benchmarks import Items, _matches, with_benchmark_matches
 
 
 def test_finds_planted_items_and_leaves_clean_texts(spark):
@@ -42,3 +45,30 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "some text")], "item_id long, text string")
     assert with_benchmark_matches(docs, benchmark.limit(0)).first()["benchmark_matches"] == []
     assert with_benchmark_matches(docs.limit(0), benchmark).count() == 0
+
+
+def test_no_passage_within_the_budget_is_missed():
+    """Against plain edit distance, with most edits near the ends of the item. All texts are made up."""
+    draw = np.random.default_rng(6)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    write = lambda n: "".join(draw.choice(letters, n))
+    tried = 0
+    for _ in range(400):
+        item = write(int(draw.integers(20, 120)))
+        items = Items([1], [item], 0.1)
+        altered = item
+        for _ in range(int(draw.integers(0, items.edits[0] + 1))):
+            at = int(min(draw.integers(0, 9), len(altered) - 1))
+            at = at if draw.random() < 0.5 else len(altered) - 1 - at
+            altered = altered[:at] + draw.choice(["", write(1), write(1) + altered[at]]) + altered[at + 1:]
+        text = write(int(draw.integers(0, 50))) + altered + write(int(draw.integers(0, 50)))
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item, 1):
+            next_ = [i]
+            for j, d in enumerate(text, 1):
+                next_.append(min(row[j] + 1, next_[-1] + 1, row[j - 1] + (c != d)))
+            row = next_
+        tried += min(row) > 0
+        (found,) = _matches(items, pa.array([text]))
+        assert min(row) <= items.edits[0] and [m["edits"] for m in found] == [min(row)], (item, text)
+    assert tried > 150
