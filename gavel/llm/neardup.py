@@ -2,17 +2,22 @@
 
 1. Each document becomes its set of word n-grams and a MinHash signature. Documents
    with equal sets form one class, which one of them represents from here on.
-2. Documents whose signatures agree in the first ``d`` marks of one of ``t`` runs of marks meet
-   in a node, a pair of similarity ``s`` with probability ``1 - (1 - s**d)**t``; ``d`` is as long
-   as the target recall at the threshold allows. In a node, sketches of the whole signatures
-   are compared, and all documents that close sketches connect, directly or through others,
-   are linked: one link fewer than there are documents, however many are close. Documents
-   that only share boilerplate can meet in one node, so none of them stands for the others.
+2. The signature is cut into ``t`` labels of marks, and each tree of a forest holds one label
+   of every document. Sorted, the labels form a prefix trie: neighbours share the longest
+   prefixes. Documents are compared first where whole labels agree, then with a prefix one mark
+   shorter, and so on. A pair of similarity ``s`` shares ``d`` marks in one of the trees with
+   probability ``1 - (1 - s**d)**t``; prefixes get shorter until that reaches the target recall
+   at the threshold. Each step compares only documents that come from different branches and
+   are not connected yet, by sketches of their whole signatures. All documents that close
+   sketches connect, directly or through others, are linked: one link fewer than there are
+   documents, however many are close. Documents that only share boilerplate can meet in one
+   node, so none of them stands for the others.
 3. Linked documents are brought together in blocks of bounded size and every pair of
    them is verified exactly, by products of their n-gram incidence matrices. Only the
    number of links of each document and one link to its group leave a block, never a
    row for each pair.
 
+The trees are dealt out by the shortest prefix, so a task holds whole branches of them.
 Groups larger than a block are dealt into several blocks and each two blocks are compared
 in a task of their own, so no task holds a whole group; the comparisons of one group of
 different texts still grow with the square of its size, as its links do. Large nodes are dealt
@@ -35,11 +40,14 @@ BLOCK = 512
 BLOCK_SHINGLES = 500_000
 NODE = 8192
 SKETCH_BITS = 4
+MARK = 4
+LABEL = 1 + DEPTH * MARK
+NODE_KEY = ["node", "low", "high"]
 _SEEDS = np.random.default_rng(8).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
-    """The longest matched prefix that finds pairs of this similarity with the target recall."""
+    """How far prefixes get shorter: the longest that finds pairs of this similarity with the target recall."""
     for d in range(depth, 1, -1):
         if 1 - (1 - similarity**d) ** trees >= recall:
             return d
@@ -70,36 +78,37 @@ def shingle_sets(column: pa.Array, n: int):
         yield values, np.searchsorted(text, np.arange(len(part) + 1))
 
 
-def _signatures(n: int, prefix: int):
-    """Per text with words: its set's size and 128-bit digest, its nodes, and a sketch.
+def _signatures(n: int):
+    """Per text with words: its set's size and 128-bit digest, its label in each tree, and a sketch.
 
-    ``prefixes`` holds a hash of the first ``prefix`` marks of each run. The sketch has
-    ``SKETCH_BITS`` bits of each mark: the first bits of all marks, then the second ones, and so on.
+    A label is the number of its tree and ``MARK`` bytes of each mark, so labels sort as a trie. The
+    sketch has ``SKETCH_BITS`` bits of each mark: the first bits of all marks, then the second ones, and so on.
     """
     def run(batches):
         for batch in batches:
             at = 0
             for values, offsets in shingle_sets(batch["text"], n):
                 some = np.flatnonzero(np.diff(offsets))
-                starts, marks = offsets[some], np.zeros((len(some), TREES, DEPTH), np.uint64)
+                starts, marks = offsets[some], np.zeros((len(some), TREES * DEPTH), np.uint64)
                 one = two = np.zeros(0, np.uint64)
                 if len(some):
                     for k, seed in enumerate(_SEEDS):
-                        marks[:, k // DEPTH, k % DEPTH] = np.minimum.reduceat(values * seed, starts)
+                        marks[:, k] = np.minimum.reduceat(values * seed, starts)
                     one, two = np.add.reduceat(values, starts), np.add.reduceat(mix(values), starts)
                 marks = mix(marks)
-                prefixes = np.full((len(some), TREES), 1, np.uint64) * mix(np.arange(1, TREES + 1, dtype=np.uint64))
-                for d in range(prefix):
-                    prefixes = mix(prefixes + marks[:, :, d])
-                flat = marks.reshape(len(some), TREES * DEPTH)
-                bits = np.concatenate([np.packbits((flat >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(SKETCH_BITS)], axis=1)
+                labels = np.empty((len(some), TREES, LABEL), np.uint8)
+                labels[:, :, 0] = np.arange(TREES)
+                labels[:, :, 1:] = marks.view(np.uint8).reshape(len(some), TREES, DEPTH, 8)[..., -MARK:].reshape(len(some), TREES, DEPTH * MARK)
+                ends = pa.py_buffer(np.arange(len(some) * TREES + 1, dtype=np.int32) * LABEL)
+                flat = pa.Array.from_buffers(pa.binary(), len(some) * TREES, [None, ends, pa.py_buffer(labels.tobytes())])
+                bits = np.concatenate([np.packbits((marks >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1) for k in range(SKETCH_BITS)], axis=1)
                 lists = pa.array(np.arange(len(some) + 1) * TREES, pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].take(pa.array(some + at)), pa.array(np.diff(offsets)[some]),
                     pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                    pa.ListArray.from_arrays(lists, pa.array(prefixes.view(np.int64).ravel())),
+                    pa.ListArray.from_arrays(lists, flat),
                     pa.array([row.tobytes() for row in bits], pa.binary()),
-                ], names=["id", "size", "set1", "set2", "prefixes", "sketch"])
+                ], names=["id", "size", "set1", "set2", "labels", "sketch"])
                 at += len(offsets) - 1
     return run
 
@@ -110,40 +119,58 @@ def _apart(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return np.bitwise_count(np.bitwise_or.reduce(differ, axis=1)).sum(axis=1, dtype=np.int64)
 
 
-def _connect(node: np.ndarray, sketch: np.ndarray, limit: float):
-    """Pairs of rows that connect, within each node, all rows whose sketches differ in at most ``limit`` marks.
+def _shared_marks(label: np.ndarray) -> np.ndarray:
+    """How many leading marks each of the sorted labels shares with the one before; -1 in another tree."""
+    differ = np.ones((len(label), LABEL + 1), bool)
+    differ[1:, :-1] = label[1:] != label[:-1]
+    differ[0, 0] = True
+    return (differ.argmax(axis=1) - 1) // MARK
 
-    ``node`` is sorted. Yields the two ends of the links as arrays.
+
+def _connect(shared: np.ndarray, sketch: np.ndarray, limit: float, shortest: int):
+    """Links that connect all rows of a node whose sketches differ in at most ``limit`` marks.
+
+    The rows are sorted by label, and ``shared`` says how many marks each shares with the one before.
+    Prefixes get shorter from whole labels to ``shortest`` marks. At each length, rows of different
+    branches are compared unless they are connected already, so no pair is compared twice. Yields the
+    two ends of the links as arrays.
     """
-    starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-    ends = np.append(starts[1:], len(node))
-    head = np.repeat(starts, ends - starts)
-    near = _apart(sketch, sketch[head]) <= limit
-    rows = np.flatnonzero(near & (head != np.arange(len(node))))
-    yield head[rows], rows
-    for start in np.unique(head[~near]):
-        end = ends[np.searchsorted(starts, start)]
-        reached = [*np.flatnonzero(near[start + 1: end]) + start + 1]
-        left = np.flatnonzero(~near[start: end]) + start
-        while len(left):
-            if reached:
-                at = reached.pop()
-            else:
-                at, left = left[0], left[1:]
-            close = _apart(sketch[left], sketch[at: at + 1]) <= limit
-            if close.any():
-                yield np.full(close.sum(), at), left[close]
-                reached += [*left[close]]
-                left = left[~close]
-
-
-def _node_links(limit: float):
-    """Links of rows that come sorted by node; a node may go on in the next batch."""
+    rows = np.arange(len(shared))
+    group, branch_end = rows.copy(), rows + 1
+    for depth in range(DEPTH, shortest - 1, -1):
+        starts = np.flatnonzero(shared < depth)
+        ends = np.append(starts[1:], len(rows))
+        head, end = np.repeat(starts, ends - starts), np.repeat(ends, ends - starts)
+        # The first row of a node against all other branches: enough where all are near copies.
+        other = np.flatnonzero((rows >= branch_end[head]) & (group != group[head]))
+        other = other[_apart(sketch[other], sketch[head[other]]) <= limit]
+        yield head[other], other
+        joined = rows.copy()
+        joined[group[other]] = group[head[other]]
+        group = joined[group]
+        # Then each row against those after its branch, in nodes that are not connected as a whole.
+        split = np.logical_or.reduceat(group != group[head], starts)
+        for at in np.flatnonzero(np.repeat(split, ends - starts) & (rows != head) & (branch_end < end)):
+            left = np.arange(branch_end[at], end[at])
+            left = left[group[left] != group[at]]
+            left = left[_apart(sketch[left], sketch[at: at + 1]) <= limit]
+            if len(left):
+                groups, first = np.unique(group[left], return_index=True)
+                yield np.full(len(first), at), left[first]
+                node = slice(head[at], end[at])
+                group[node] = np.where(np.isin(group[node], groups), group[at], group[node])
+        branch_end = end
+
+
+def _node_links(limit: float, shortest: int):
+    """Links of rows that come sorted by node and label; a node may go on in the next batch."""
     def links(rows: pa.Table) -> pa.RecordBatch:
-        ids, keys = rows["id"].to_numpy(), np.stack([rows[c].to_numpy() for c in ("prefix", "low", "high")])
-        node = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))])
+        ids, keys = rows["id"].to_numpy(), np.stack([rows[c].to_numpy() for c in NODE_KEY])
+        label = np.frombuffer(b"".join(rows["label"].to_pylist()), np.uint8).reshape(len(ids), LABEL)
         sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-        ends = [np.concatenate(side) for side in zip(*_connect(node, sketch, limit))]
+        shared = _shared_marks(label)
+        shared[1:][(keys[:, 1:] != keys[:, :-1]).any(axis=0)] = -1
+        ends = [np.concatenate(side) for side in zip(*_connect(shared, sketch, limit, shortest))]
         return pa.RecordBatch.from_arrays([pa.array(ids[side]) for side in ends], names=["a", "b"])
 
     def run(batches):
@@ -151,9 +178,9 @@ def _node_links(limit: float):
         for batch in batches:
             if not len(batch):
                 continue
-            keys = np.stack([batch[c].to_numpy() for c in ("prefix", "low", "high")])
+            keys = np.stack([batch[c].to_numpy() for c in NODE_KEY])
             last = int(np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))[-1])
-            if last or (held and any(held[-1][c][-1] != batch[c][0] for c in ("prefix", "low", "high"))):
+            if last or (held and any(held[-1][c][-1] != batch[c][0] for c in NODE_KEY)):
                 yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
                 held = []
             held.append(batch.slice(last))
@@ -162,21 +189,22 @@ def _node_links(limit: float):
     return run
 
 
-def _candidates(texts: DataFrame, limit: float) -> DataFrame:
-    """(a, b): links that connect all texts that share a node and have sketches within ``limit``."""
-    places = texts.select("id", F.explode("prefixes").alias("prefix"))
-    nodes = places.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix", F.ceil(F.col("n") / NODE).cast("int").alias("blocks"))
+def _candidates(texts: DataFrame, limit: float, shortest: int) -> DataFrame:
+    """(a, b): links that connect all texts that share ``shortest`` marks in a tree and have sketches within ``limit``."""
+    places = texts.select("id", F.explode("labels").alias("label")).withColumn(
+        "node", F.xxhash64(F.substring("label", 1, 1 + shortest * MARK)))
+    nodes = places.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node", F.ceil(F.col("n") / NODE).cast("int").alias("blocks"))
     dealt = (
-        places.join(nodes, "prefix")
+        places.join(nodes, "node")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where("blocks = 1 OR block != other")
-        .select("id", "prefix", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("id", "label", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     return (
         dealt.join(texts.select("id", "sketch"), "id")
-        .repartition("prefix", "low", "high").sortWithinPartitions("prefix", "low", "high", "id")
-        .mapInArrow(_node_links(limit), "a long, b long").distinct()
+        .repartition(*NODE_KEY).sortWithinPartitions(*NODE_KEY, "label", "id")
+        .mapInArrow(_node_links(limit, shortest), "a long, b long").distinct()
     )
 
 
@@ -238,17 +266,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id_, text = F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").alias("text")
     docs = docs.select(id_, text).where("id IS NOT NULL")
     seen = checkpointed(docs.mapInArrow(
-        _signatures(n, prefix_length(similarity, recall)),
-        "id long, size long, set1 long, set2 long, prefixes array<long>, sketch binary"))
+        _signatures(n), "id long, size long, set1 long, set2 long, labels array<binary>, sketch binary"))
     texts = checkpointed(
         seen.groupBy("set1", "set2")
         .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"),
-             *[F.first(c).alias(c) for c in ("prefixes", "sketch")]))
+             *[F.first(c).alias(c) for c in ("labels", "sketch")]))
     # Marks differ with probability 1 - similarity, and then agree in the bits of the sketch by
     # chance; five standard deviations are allowed for.
     share = (1 - similarity) * (1 - 0.5**SKETCH_BITS)
     limit = TREES * DEPTH * share + 5 * (TREES * DEPTH * share * (1 - share)) ** 0.5
-    groups = components(checkpointed(_candidates(texts, limit)))
+    groups = components(checkpointed(_candidates(texts, limit, prefix_length(similarity, recall))))
     members = groups.join(texts.select(F.col("id").alias("node"), "copies", "size"), "node")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))

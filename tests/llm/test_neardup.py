@@ -85,17 +85,50 @@ def test_copies_that_meet_only_beside_other_texts(spark):
     assert got[len(others)] == (len(others), 1)
 
 
+def made_up_label(marks):
+    return bytes([0]) + b"".join(m.to_bytes(neardup.MARK, "big") for m in marks)
+
+
 @pytest.mark.parametrize("node", [neardup.NODE, 3])
 def test_connects_all_close_sketches_of_a_node(spark, monkeypatch, node):
     monkeypatch.setattr(neardup, "NODE", node)
     # 0 and 2 are close to 1 only, 3 and 4 to each other; 5 is alone, and 6 is in another node.
     sketches = [0, (1 << 8) - 1, (1 << 16) - 1, ((1 << 40) - 1) << 20, ((1 << 42) - 1) << 20, (1 << 64) - 1, 0]
-    rows = [(k, [1 if k < 6 else 2, k + 10], s.to_bytes(64, "little")) for k, s in enumerate(sketches)]
-    texts = spark.createDataFrame(rows, "id long, prefixes array<long>, sketch binary")
-    links = neardup._candidates(texts, 10)
+    label = lambda k: made_up_label([1 if k < 6 else 2] * 5 + [k, k, k])
+    rows = [(k, [label(k), made_up_label([k + 10] * 8)], s.to_bytes(64, "little")) for k, s in enumerate(sketches)]
+    texts = spark.createDataFrame(rows, "id long, labels array<binary>, sketch binary")
+    links = neardup._candidates(texts, 10, 5)
     assert {(x["node"], x["component"]) for x in neardup.components(links).collect()} == {(0, 0), (1, 0), (2, 0), (3, 3), (4, 3)}
 
 
+def test_shorter_prefixes_connect_what_comparing_all_pairs_does():
+    r = np.random.default_rng(5)
+    for shortest in (5, 7):
+        for _ in range(60):
+            # Made-up labels of few different marks, so that branches part at every depth.
+            n = int(r.integers(1, 40))
+            marks = np.sort(np.array([made_up_label(m) for m in r.integers(0, 2, (n, neardup.DEPTH)).tolist()], f"S{neardup.LABEL}"))
+            label = np.array([list(m.ljust(neardup.LABEL, b"\0")) for m in marks.tolist()], np.uint8)
+            centres = r.integers(0, 1 << 63, (6, 8), dtype=np.uint64)
+            sketch = centres[r.integers(0, 6, n)] ^ (np.uint64(1) << r.integers(0, 30, (n, 8), dtype=np.uint64))
+            limit = int(r.integers(6, 16))
+            links = [(int(a), int(b)) for one, two in neardup._connect(neardup._shared_marks(label), sketch, limit, shortest) for a, b in zip(one, two)]
+            head = 1 + shortest * neardup.MARK
+            near = [(a, b) for a in range(n) for b in range(a) if (label[a, :head] == label[b, :head]).all() and neardup._apart(sketch[a:a + 1], sketch[b:b + 1])[0] <= limit]
+            assert {tuple(sorted(x)) for x in links} <= {tuple(sorted(x)) for x in near}
+            assert connected(n, links) == connected(n, near)
+            assert len(links) == n - len(set(connected(n, near)))
+
+
+def connected(n, links):
+    """The smallest row that each of ``n`` rows is connected to."""
+    root = list(range(n))
+    for _ in range(n):
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
 def test_links_are_counted_once_if_a_block_is_empty(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK", 1)
     # Made-up pairs of near copies, each dealt into two blocks; some pairs fall into one.
