@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from gavel.functions import decimal_text, half_up, lot_id_from_url, month_of, parse_amount, ratio
 from gavel.functions.time import day_of, in_range
 from gavel.operators.attribution import with_rate
+from gavel.operators.graph import checkpointed
 from gavel.operators.tracking import HouseMap, backfill_lot_id, placed_bid_events
 from gavel.settings import DEFAULT, Settings
 
@@ -278,30 +279,43 @@ def house_month_scorecard(clicks: DataFrame, regs: DataFrame, tracked: DataFrame
     return filled.where(reduce(lambda a, b: a | b, [F.col(v) != 0 for v in values]))
 
 
-def late_by_watermark(events: DataFrame) -> DataFrame:
-    """Per program and day: events, and those behind a one-day event-time watermark.
+def arrival_ranges(events: DataFrame) -> DataFrame:
+    """Per arrival time the greatest event time, with the number of its range of arrivals as ``part``.
 
-    An event is late when its time is more than a day before the greatest
-    event time among events that arrived strictly earlier (all programs).
-    Arrival order is global, so the running maximum is computed in two
-    distributed passes: per arrival-minute maxima (small), then a
-    running maximum over buckets joined back.
+    Ranges hold about as many arrival times each, however closely these follow each other, and
+    their numbers rise with time. The rows are checkpointed, as another run could draw other ranges.
     """
-    rows = events.select("program_id", "ts", "received_ts")
-    bucket = F.date_trunc("minute", F.col("received_ts"))
-    per_bucket = rows.groupBy(bucket.alias("bucket")).agg(F.max("ts").alias("bucket_max"))
-    prior = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = per_bucket.withColumn("before_bucket_max", F.max("bucket_max").over(prior))
-    keyed = rows.withColumn("bucket", bucket).join(bounds.select("bucket", "before_bucket_max"), "bucket")
-    within = (
-        Window.partitionBy("bucket")
-        .orderBy(F.unix_micros(F.col("received_ts")))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    in_bucket_max = F.max(F.unix_micros(F.col("ts"))).over(within)
-    running = F.greatest(F.unix_micros(F.col("before_bucket_max")), in_bucket_max)
-    late = (F.unix_micros(F.col("ts")) < running - F.lit(86_400_000_000)).cast("int")
-    flagged = keyed.withColumn("late", F.coalesce(late, F.lit(0)))
+    arrivals = events.groupBy("received_ts").agg(F.max(F.unix_micros("ts")).alias("latest"))
+    return checkpointed(arrivals.repartitionByRange("received_ts").withColumn("part", F.spark_partition_id()))
+
+
+def latest_before(events: DataFrame) -> DataFrame:
+    """Per arrival time the greatest event time (``latest_us``) among events that arrived strictly earlier.
+
+    A running maximum over all arrivals without a task that sees them all: each range has its own,
+    and only one row for each range is put in order to find what the ranges before it reached.
+    """
+    ranges = arrival_ranges(events)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("part").agg(F.max("latest").alias("total")).select("part", F.max("total").over(earlier).alias("before"))
+    within = Window.partitionBy("part").orderBy("received_ts").rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.join(before, "part").select("received_ts", F.greatest("before", F.max("latest").over(within)).alias("latest_us"))
+
+
+def flag_late(events: DataFrame, prior_us: Column | None = None, delay_us: int = 86_400_000_000) -> DataFrame:
+    """``events`` with ``late``: whether the event time is more than ``delay_us`` before the greatest
+    event time among events that arrived strictly earlier, of all programs.
+
+    ``prior_us`` is the greatest event time of arrivals that are not in ``events``. An event without
+    an arrival time is not late by the others.
+    """
+    running = F.greatest("latest_us", (F.lit(None) if prior_us is None else prior_us).cast("bigint"))
+    late = F.coalesce(F.unix_micros("ts") < running - F.lit(delay_us), F.lit(False))
+    return events.join(latest_before(events), "received_ts", "left").select(*events.columns, late.alias("late"))
+
+
+def late_by_watermark(events: DataFrame) -> DataFrame:
+    """Per program and day: events, and those behind a one-day event-time watermark."""
+    flagged = flag_late(events.select("program_id", "ts", "received_ts"))
     return flagged.groupBy("program_id", day_of(F.col("ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("late").cast("bigint").alias("late_events")
-    )
+        F.count(F.lit(1)).alias("events"), F.count_if("late").alias("late_events"))

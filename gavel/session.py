@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC calendar keys, ANSI arithmetic, adaptive
 # execution (runtime broadcast of small join sides, skew-join splitting,
-# partition coalescing).
+# partition coalescing), and streaming state on disk, as it grows with the events.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

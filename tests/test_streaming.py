@@ -7,7 +7,9 @@ A second run on the same checkpoint processes nothing new and changes nothing.
 
 from __future__ import annotations
 
+import random
 import tempfile
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,13 +89,65 @@ def test_session_windows_merge_late_events(spark, stream_inputs):
     folder, events = stream_inputs
     job = jobs.StreamJob(spark, tempfile.mkdtemp(prefix="gavel-job-"))
     out = jobs.session_windows(job, _stream(spark, folder, events.schema))
-    deduped = audits.event_copies(events).select(*audits.EVENT_COLUMNS).where("session_id is not null")
-    _same(out, jobs.sessionize(deduped))
+    assert windows_of(out) == plain_windows(events)
     # Session 11: 09:50 (late), 10:00, 10:20, 10:35 form one window; 11:30 starts another.
     s11 = sorted((r["window_start"], r["events"]) for r in out.where("session_id = 11").collect())
     assert [e for _, e in s11] == [4, 1]
 
 
+def windows_of(out):
+    return sorted(tuple(r) for r in out.select("session_id", "window_start", "window_end", "events", "bid_events", "view_events", "registrations").collect())
+
+
+def plain_windows(events):
+    """Session windows, event by event, from distinct events."""
+    gap, out = timedelta(minutes=jobs.SESSION_GAP_MINUTES), []
+    rows = events.select(*audits.EVENT_COLUMNS).distinct().where("session_id is not null").collect()
+    for r in sorted(rows, key=lambda r: (r["session_id"], r["ts"])):
+        if not out or out[-1][0] != r["session_id"] or r["ts"] > out[-1][2]:
+            out.append([r["session_id"], r["ts"], None, 0, 0, 0, 0])
+        kinds = [("bid", "placed"), ("lot", "view"), ("registration", "completed")]
+        out[-1][2:] = [r["ts"] + gap, out[-1][3] + 1, *[n + ((r["category"], r["action"]) == k) for n, k in zip(out[-1][4:], kinds)]]
+    return sorted(map(tuple, out))
+
+
+def made_up_events(spark, n, seed, seconds):
+    """Invented events, ``n`` of them, that all arrive within ``seconds``; some share their arrival time."""
+    r = random.Random(seed)
+    start = ts("2025-05-01 12:00:00")
+    kinds = [("bid", "placed"), ("bid", "failed"), ("lot", "view"), ("registration", "completed")]
+    rows = [("one", None, *r.choice(kinds), None, None, None, None, r.choice([None, 1, 1, 1, 2, 3]),
+             start - timedelta(minutes=r.choice([30, 1]) * r.randrange(150)),
+             start + timedelta(milliseconds=r.randrange(seconds * 1000 // 7) * 7)) for _ in range(n)]
+    return spark.createDataFrame(rows, SCHEMAS["tracking_events"])
+
+
+def test_windows_split_and_merge_at_the_exact_gap(spark):
+    # Many events lie exactly 30 minutes apart, on and off the borders of half hours.
+    events = made_up_events(spark, 60, 2, 60)
+    distinct = events.select(*audits.EVENT_COLUMNS).distinct()
+    early = F.pmod(F.xxhash64("ts", "action"), F.lit(2)) == 0
+    batches = jobs.activity(distinct.where(early)).union(jobs.activity(distinct.where(~early)))
+    assert windows_of(jobs.merge_activity(batches)) == plain_windows(events)
+
+
+def test_late_events_of_a_bulk_delivery_spread_over_ranges(spark):
+    events = made_up_events(spark, 1500, 3, 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in audits.arrival_ranges(events).groupBy("part").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+    rows = events.select("ts", "received_ts").collect()
+    delay = timedelta(hours=40)
+    late = [r for r in rows if any(o["received_ts"] < r["received_ts"] and o["ts"] - r["ts"] > delay for o in rows)]
+    flagged = audits.flag_late(events, delay_us=int(delay.total_seconds() * 1_000_000))
+    assert flagged.columns == [*events.columns, "late"] and flagged.count() == len(rows)
+    assert sorted((r["ts"], r["received_ts"]) for r in flagged.where("late").collect()) == sorted((r["ts"], r["received_ts"]) for r in late)
+    assert late
+
+
 def test_monthly_clicks_and_lot_high_bids(spark, stream_inputs):
     folder, events = stream_inputs
     houses = HouseMap.from_houses(spark.createDataFrame(HOUSES, SCHEMAS["houses"]))
