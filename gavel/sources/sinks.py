@@ -194,14 +194,15 @@ class PartedTable:
         commits = {part: commit for part, commit in self.commits().items() if part != without}
         if not commits:
             return None
-        paths = [path for _, (seq, path) in sorted(commits.items())]
-        seqs = {path: seq for _, (seq, path) in commits.items()}
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        frames = [reader.parquet(p).withColumn("_commit_seq", F.lit(seqs[p])) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read.option("mergeSchema", "true")
+        # One scan however many parts there are.
+        out = reader.parquet(*[path for _, path in sorted(commits.values())])
         key, group = list(key), list(group)
+        if key or group:
+            # One row for each part.
+            order = self.spark.createDataFrame([(path.rsplit("/", 1)[1], seq) for seq, path in commits.values()], "_attempt string, _commit_seq long")
+            attempt = F.element_at(F.split("_metadata.file_path", "/"), -2)
+            out = out.withColumn("_attempt", attempt).join(F.broadcast(order), "_attempt").drop("_attempt")
         if key:
             w = Window.partitionBy(*key).orderBy(F.col("_commit_seq").desc())
             out = out.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")

@@ -36,6 +36,19 @@ def test_deleted_lot_stays_deleted_after_moving_month(spark):
         assert months() == []
 
 
+def test_many_parts_are_read_in_one_scan(spark):
+    table = PartedTable(spark, tempfile.mkdtemp(prefix="gavel-parts-"))
+    for k in range(4):
+        table.write_part(spark.createDataFrame([(0, k), (k, 10 * k)], "id long, n long"), f"part-{k}")
+    table.write_part(spark.createDataFrame([(3, 5, "new column")], "id long, n long, note string"), "part-1")
+    whole, latest = table.read(), table.read(key=["id"])
+    for df in (whole, latest):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+        assert df.columns == ["id", "n", "note"]
+    assert whole.count() == 7
+    assert {r["id"]: (r["n"], r["note"]) for r in latest.where("id > 0").collect()} == {2: (20, None), 3: (5, "new column")}
+
+
 def test_late_events_after_a_stop_and_with_equal_arrival(spark):
     schema = SCHEMAS["tracking_events"]
     event = lambda when, arrival: ("p", None, "lot", "lot/view", None, None, None, None, 1, ts(when), ts(arrival))
