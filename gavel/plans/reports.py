@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import audits, exposure, ingest, journeys, matching, tiers, tracking, uplift
+from gavel.operators import audits, exposure, ingest, journeys, matching, segments, tiers, tracking, uplift
 from gavel.plans.pipeline import Pipeline
 from gavel.settings import DEFAULT, Settings
 
@@ -416,6 +416,11 @@ def price_without_source(spark: SparkSession, input_dir: str) -> DataFrame:
     return journeys.price_without_source(p.ledger_sources, p.lots, p.raw.houses, p.raw.fx_rates)
 
 
+def segment_influence(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return segments.segment_influence(p.lot_uplift, p.lots, p.settings)
+
+
 # -- graph and model -----------------------------------------------------------------
 def session_user_components(spark: SparkSession, input_dir: str) -> DataFrame:
     from gavel.operators import graph
