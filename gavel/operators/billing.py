@@ -148,20 +148,29 @@ def fee_rows(turnover: DataFrame, fees: DataFrame, kpis: DataFrame, filled: Data
     return sales.unionByName(filled.select(*FEE_COLUMNS))
 
 
-def house_uplift_tier(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Tier each house by its EUR uplift outside the excluded months."""
+def tier_months(settings: Settings = DEFAULT) -> Column:
+    """Whether the uplift of a row's month counts for the house's tier."""
     excluded = F.lit(False)
     for suffix in settings.tier_excluded_suffixes:
         excluded = excluded | F.col("month").endswith(suffix)
-    totals = rows.groupBy("house_id").agg(
-        F.coalesce(F.sum(F.when(~excluded, F.col("uplift_eur"))), F.lit(0)).cast(SUM4).alias("uplift_eur_total")
-    )
-    tier = (
-        F.when(F.col("uplift_eur_total") >= settings.uplift_tier_high, F.lit("High"))
-        .when(F.col("uplift_eur_total") < settings.uplift_tier_low, F.lit("Low"))
+    return ~excluded
+
+
+def uplift_tier(total: Column, settings: Settings = DEFAULT) -> Column:
+    """The tier of a house with this yearly uplift in EUR."""
+    return (
+        F.when(total >= settings.uplift_tier_high, F.lit("High"))
+        .when(total < settings.uplift_tier_low, F.lit("Low"))
         .otherwise(F.lit("Mid"))
     )
-    return totals.withColumn("house_tier", tier)
+
+
+def house_uplift_tier(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Tier each house by its EUR uplift outside the excluded months."""
+    totals = rows.groupBy("house_id").agg(
+        F.coalesce(F.sum(F.when(tier_months(settings), F.col("uplift_eur"))), F.lit(0)).cast(SUM4).alias("uplift_eur_total")
+    )
+    return totals.withColumn("house_tier", uplift_tier(F.col("uplift_eur_total"), settings))
 
 
 def monthly_fees(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -170,16 +179,8 @@ def monthly_fees(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     The tier is a windowed sum per house over the fee rows (a few hundred rows
     per house at most: one per month), so no extra join is needed.
     """
-    excluded = F.lit(False)
-    for suffix in settings.tier_excluded_suffixes:
-        excluded = excluded | F.col("month").endswith(suffix)
-    total = F.coalesce(F.sum(F.when(~excluded, F.col("uplift_eur"))).over(Window.partitionBy("house_id")), F.lit(0))
-    tier = (
-        F.when(total >= settings.uplift_tier_high, F.lit("High"))
-        .when(total < settings.uplift_tier_low, F.lit("Low"))
-        .otherwise(F.lit("Mid"))
-    )
-    return rows.withColumn("house_tier", tier).select(*FEE_COLUMNS, "house_tier")
+    total = F.coalesce(F.sum(F.when(tier_months(settings), F.col("uplift_eur"))).over(Window.partitionBy("house_id")), F.lit(0))
+    return rows.withColumn("house_tier", uplift_tier(total, settings)).select(*FEE_COLUMNS, "house_tier")
 
 
 def focal_fee_return(fees: DataFrame) -> DataFrame:

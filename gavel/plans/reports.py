@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import audits, exposure, ingest, journeys, matching, segments, tiers, tracking, uplift
+from gavel.operators import audits, exposure, ingest, journeys, matching, resampling, segments, tiers, tracking, uplift
 from gavel.plans.pipeline import Pipeline
 from gavel.settings import DEFAULT, Settings
 
@@ -421,6 +421,11 @@ def segment_influence(spark: SparkSession, input_dir: str) -> DataFrame:
     return segments.segment_influence(p.lot_uplift, p.lots, p.settings)
 
 
+def house_uplift_confidence(spark: SparkSession, input_dir: str) -> DataFrame:
+    p = _p(spark, input_dir)
+    return resampling.uplift_confidence(p.lot_uplift, p.settings)
+
+
 # -- graph and model -----------------------------------------------------------------
 def session_user_components(spark: SparkSession, input_dir: str) -> DataFrame:
     from gavel.operators import graph
