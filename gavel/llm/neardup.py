@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.words import mix, slices, words
+from gavel.llm.words import STRETCH_BYTES, mix, slices, words
 from gavel.operators.graph import checkpointed, components
 
 TREES = 16
@@ -60,7 +60,7 @@ def shingle_sets(column: pa.Array, n: int):
     A text of fewer words has one run, all of its words; a text without words has none.
     Yields the values of a slice of texts and the offsets of each text.
     """
-    for part in slices(column):
+    for part in slices(column, STRETCH_BYTES):
         w = words(part)
         grams, whole = w.grams(n)
         counts = np.diff(w.first)

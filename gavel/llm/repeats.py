@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.llm.words import MANY, Words, slices, words
+from gavel.llm.words import MANY, STRETCH_BYTES, Words, slices, words
 
 PHRASE = 8
 SHARD_BYTES = 8 << 20
@@ -106,7 +106,7 @@ def _characteristic(window: int):
     def run(batches):
         for batch in batches:
             shard = batch["shard"].to_numpy()
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], STRETCH_BYTES):
                 w = words(part)
                 own = _Windows(w, window)
                 at = own.chosen()
@@ -119,7 +119,7 @@ def _characteristic(window: int):
 def _automaton(texts, phrases: np.ndarray):
     """Automaton of the recurring phrases, whose words are taken from the shard's own texts."""
     machine, missing = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), np.ones(len(phrases), bool)
-    for part in slices(texts):
+    for part in slices(texts, STRETCH_BYTES):
         w = words(part)
         grams, whole = w.grams(PHRASE)
         index = np.where(whole, _members(grams, phrases), -1)
@@ -151,7 +151,7 @@ def _recurring_windows(window: int):
         machine, ids, parts = _automaton(docs["text"], phrases), _ids(docs), []
         if not len(machine):
             return empty
-        for part in slices(docs["text"]):
+        for part in slices(docs["text"], STRETCH_BYTES):
             w = words(part)
             last = np.fromiter((end for end, _ in machine.iter(_as_text(_letters(w)))), np.int64) // 3
             found = last - (PHRASE - 1)
@@ -191,7 +191,7 @@ def _cut(window: int, layout: bool):
         known = known[order]
         doc0, start0 = (firsts[c].to_numpy()[order] if firsts.num_rows else known for c in ("id", "start"))
         total, removed, texts = [], [], []
-        for part in slices(docs["text"]):
+        for part in slices(docs["text"], STRETCH_BYTES):
             w = words(part)
             grams, whole = w.grams(window)
             index = np.where(whole, _members(grams, known), -1)
