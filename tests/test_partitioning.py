@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from conftest import dec, frames, ts
 
-from gavel.operators import winners
+from gavel.operators import matching, winners
 from gavel.plans.pipeline import Pipeline
 from gavel.sources.sinks import Warehouse
 from gavel.sources.tables import RawTables
@@ -41,3 +41,12 @@ def test_settlement_reads_bids_once_and_moves_none(pipeline):
     assert "Exchange hashpartitioning" not in plan(settled)
     assert [(r["amount"], r["user_id"], r["match_type"], r["outcome"]) for r in settled.orderBy("amount").collect()] == [
         (dec(100), "2", "strict", "not_win"), (dec(200), "3", "synthetic", "win")]
+
+
+def test_matching_moves_only_the_ledger(spark, pipeline):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert plan(matching.match_bids(pipeline.lot_bids, pipeline.ledger)).count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
