@@ -83,20 +83,23 @@ def session_components(edges: DataFrame, counts: list | None = None) -> DataFram
     """Per session: the smallest session id of its component, and the number of
     sessions and users in that component.
 
-    Sessions and users become nodes of one type that sorts sessions first, so
-    the smallest node of a component is its smallest session.
+    Only users are nodes of the graph that is contracted: a session links its
+    smallest user to its others, so sessions with one user, mostly the greater
+    part, add no edge and take part in no round.
     """
-    session = F.struct(F.lit(0).alias("kind"), F.col("session_id").alias("id"), F.lit(0).cast("bigint").alias("house"))
-    user = F.struct(
-        F.lit(1).alias("kind"),
-        F.coalesce(F.col("user.user_id").cast("bigint"), F.lit(-1).cast("bigint")).alias("id"),
-        F.coalesce(F.col("user.house_id").cast("bigint"), F.lit(-1).cast("bigint")).alias("house"),
-    )
-    labels = components(edges.select(session.alias("s"), user.alias("u")), counts)
-    sizes = labels.groupBy("component").agg(
-        F.count(F.when(F.col("node.kind") == 0, 1)).alias("sessions"),
-        F.count(F.when(F.col("node.kind") == 1, 1)).alias("users"),
-    )
-    return labels.where("node.kind = 0").join(sizes, "component").select(
-        F.col("node.id").alias("session_id"), F.col("component.id").alias("component_id"), "sessions", "users"
-    )
+    def known(column: str):
+        return F.coalesce(F.col(f"user.{column}").cast("bigint"), F.lit(-1).cast("bigint"))
+
+    # Read by the graph and again to label the sessions.
+    pairs = checkpointed(edges.where("session_id IS NOT NULL").select(
+        "session_id", F.struct(known("user_id").alias("id"), known("house_id").alias("house")).alias("user")))
+    sessions = pairs.groupBy("session_id").agg(F.min("user").alias("first"))
+    links = pairs.join(sessions, "session_id").where("user != first").select("first", "user")
+    labels = components(links, counts)
+    # Users who share no session with others are components of their own.
+    users = labels.groupBy("component").agg(F.count(F.lit(1)).alias("users"))
+    labelled = sessions.join(labels.withColumnRenamed("node", "first"), "first", "left").select(
+        "session_id", F.coalesce("component", "first").alias("component"))
+    groups = labelled.groupBy("component").agg(F.min("session_id").alias("component_id"), F.count(F.lit(1)).alias("sessions"))
+    sized = groups.join(users, "component", "left").select("component", "component_id", "sessions", F.coalesce("users", F.lit(1).cast("bigint")).alias("users"))
+    return labelled.join(sized, "component").select("session_id", "component_id", "sessions", "users")
