@@ -80,13 +80,15 @@ class _Windows:
 
 
 def _letters(w: Words) -> np.ndarray:
-    """Each word as three characters, 18 bits of its hash.
+    """Each word as two characters, 12 bits of its hash.
 
     The automaton searches a state's branches one after another, so an alphabet of 64
-    keeps it fast; the three places use different characters, so no match begins inside
-    a word.
+    keeps it fast; the two places use different characters, so no match begins inside
+    a word. Phrases that differ in a word can look alike: that finds windows to compare
+    which do not recur, and misses none. Longer words would cost more states, which are
+    most of a task's memory.
     """
-    shifts, places = np.array([46, 52, 58], np.uint64), np.array([0, 64, 128], np.uint64)
+    shifts, places = np.array([52, 58], np.uint64), np.array([0, 64], np.uint64)
     return (((w.hashes[:, None] >> shifts) & np.uint64(63)) + places).astype(np.uint8)
 
 
@@ -153,7 +155,7 @@ def _recurring_windows(window: int):
             return empty
         for part in slices(docs["text"], STRETCH_BYTES):
             w = words(part)
-            last = np.fromiter((end for end, _ in machine.iter(_as_text(_letters(w)))), np.int64) // 3
+            last = np.fromiter((end for end, _ in machine.iter(_as_text(_letters(w)))), np.int64) // 2
             found = last - (PHRASE - 1)
             at = _Windows(w, window).around(found)
             parts.append((w.grams(window)[0][at], ids[part.first_row + w.text[at]], at - w.first[w.text[at]]))
@@ -204,11 +206,13 @@ def _cut(window: int, layout: bool):
             gone = np.cumsum(cover[:-1]) > 0
             total.append(np.diff(w.first))
             removed.append(np.diff(np.concatenate([[0], np.cumsum(gone)])[w.first]))
-            texts.append(_joined(w, ~gone).cast(pa.string()))
-        removed, kept = np.concatenate(removed), pa.chunked_array(texts).combine_chunks()
-        if layout:
-            kept = pc.if_else(pa.array(removed == 0), docs["text"].combine_chunks().cast(pa.string()), kept)
-        return pa.table([docs["row"], pa.array(np.concatenate(total)), pa.array(removed), kept],
+            kept = _joined(w, ~gone).cast(pa.string())
+            if layout:
+                own = docs["text"].slice(part.first_row, len(part)).combine_chunks().cast(pa.string())
+                kept = pc.if_else(pa.array(removed[-1] == 0), own, kept)
+            texts.append(kept)
+        # The texts stay in pieces, so that no copy of the whole shard is made, here or where Spark reads them.
+        return pa.table([docs["row"], pa.array(np.concatenate(total)), pa.array(np.concatenate(removed)), pa.chunked_array(texts)],
                         names=["row", "n_words", "n_removed", "kept"])
     return run
 

@@ -31,7 +31,8 @@ def _power(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ... (n values, modulo 2**64)."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        # Each worker keeps its own table, so it is no larger than the texts ask for.
+        steps = np.full(max(n * 5 // 4, STRETCH_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         _powers[base] = known = np.multiply.accumulate(steps)
     return known[:n]

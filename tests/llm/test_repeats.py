@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
+from gavel.llm import repeats, words
 from gavel.llm.repeats import remove_repeats
 
 
@@ -56,3 +59,17 @@ def test_empty_table_and_repeated_ids(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
     got = sorted((r["row"]["doc_id"] or 0, r["n_removed"]) for r in remove_repeats(docs).collect())
     assert got == [(0, 25), (1, 29), (1, 29)]
+
+
+def test_short_texts_need_little_memory(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {})
+    words.words(next(words.slices(pa.array(["a few words"]))))
+    assert sum(table.nbytes for table in words._powers.values()) < 8 << 20
+
+
+def test_texts_of_a_shard_stay_in_pieces():
+    texts = [f"{k} " + "some words " * 5000 for k in range(20)] + [None]
+    docs = pa.table({"row": pa.array(range(21)), "id": pa.array(range(21)), "text": pa.array(texts)})
+    nothing = pa.table({name: pa.array([], pa.int64()) for name in ("window", "id", "start")})
+    kept = repeats._cut(20, True)(docs, nothing)["kept"]
+    assert kept.num_chunks > 1 and kept.to_pylist() == texts
