@@ -193,9 +193,10 @@ class Identifier:
         if not tables:
             return cls(Models([]), 1.0, {})
         models = Models.fit(list(tables), tables)
-        kept = rows.where((draw < share) & set_aside).select("lang", models.entropies(F.col("text")).alias("s")).select("lang", "s.*").where("letters > 0").collect()
+        scored = rows.where((draw < share) & set_aside).select("lang", models.entropies(F.col("text")).alias("s")).select("lang", "s.*").collect()
         names = {x: k for k, x in enumerate(models.languages)}
-        kept = [r for r in kept if r["lang"] in names]
+        # A filter on letters in the query would score each text twice, with two Python workers for each task.
+        kept = [r for r in scored if r["lang"] in names and r["letters"] > 0]
         own = {x: np.array([r["entropy"][k] for r in kept if r["lang"] == x]) for x, k in names.items()}
         own = {x: values for x, values in own.items() if len(values)}
         means = {x: float(values.mean()) for x, values in own.items()}

@@ -51,3 +51,12 @@ def test_small_languages_emoji_and_long_texts(spark):
     scores = asked.where("k = 2").select(identifier.models.entropies(F.col("text")).alias("long"), identifier.models.entropies(F.expr("left(text, 100000)")).alias("part")).first()
     assert scores["long"]["length"] == len(long) and found[2]["lang"] == "en"
     assert np.allclose(scores["long"]["entropy"], scores["part"]["entropy"], rtol=0.01)
+
+
+def test_calibration_scores_each_text_once(spark, monkeypatch):
+    # Made-up texts, enough of them for some to be set aside.
+    docs = spark.createDataFrame([(f"{word} {k} {word[::-1]}", lang) for lang, word in (("en", "house"), ("sv", "hus")) for k in range(60)], "text string, lang string")
+    plans, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    Identifier.train(docs)
+    assert max(plan.count("ArrowEvalPython") for plan in plans) == 1
